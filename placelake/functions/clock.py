@@ -26,4 +26,4 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def parse_date(col: Column, fmt: str = "M/d/yyyy") -> Column:
     """Date text to a date, NULL when it does not parse."""
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
