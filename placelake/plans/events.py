@@ -130,3 +130,21 @@ SELECT (SELECT city_id FROM city) AS city_id, coalesce(s.event_id, o.event_id) A
        CASE WHEN s.event_id IS NOT NULL AND o.event_id IS NOT NULL THEN 'update'
             WHEN s.event_id IS NOT NULL THEN 'insert' ELSE 'delete' END AS change
 FROM source s FULL OUTER JOIN stored o ON s.event_id = o.event_id"""
+
+
+# Event records as JSON lines: bad lines are reported, never fatal.
+
+def event_line_schema():
+    from pyspark.sql.types import DateType
+    return StructType([StructField("landed_on", DateType())] + list(EVENT_SCHEMA.fields))
+
+
+def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: the 13 columns, ``line_ok`` and ``raw`` for a bad line."""
+    from placelake.sources.files import read_json_lines
+    return read_json_lines(spark, path, event_line_schema())
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """One row: the number of lines that did not parse."""
+    return lines.agg(F.count(F.when(~F.col("line_ok"), 1)).alias("n_malformed_lines"))

@@ -273,3 +273,29 @@ SELECT 'f' || CAST(m.event_id AS VARCHAR) AS event_id, '{PARTNER}' AS partner, m
        m.minimum_price, m.currency, m.ticket_prices, m.availability_of_tickets, m.category,
        t.subcategories, t.site_subcategories, m.additional_notes, m.photo_1, m.photo_2
 FROM matched m LEFT JOIN taxonomy t ON m.event_id = t.event_id"""
+
+
+TRANSLATED_FIELDS = {"plan_name_es": "plan_name_en", "description": "description_en"}
+
+
+def ticket_translations(catalog: DataFrame, published: DataFrame, cache_root: str,
+                        translate=None) -> DataFrame:
+    """English name and description per ticketed event, translating only uncached ids.
+
+    ``translate`` maps a pandas frame (event_id, plan_name_es, description) to
+    (event_id, plan_name_en, description_en); without one, text passes through.
+    """
+    from placelake.operators.incremental import enrich_incrementally, pass_through
+    spark = catalog.sparkSession
+    rows = city_match(catalog, published).select("event_id", *TRANSLATED_FIELDS)
+    cache = enrich_incrementally(spark, rows, "event_id", list(TRANSLATED_FIELDS),
+                                 list(TRANSLATED_FIELDS.values()),
+                                 translate or pass_through(TRANSLATED_FIELDS), cache_root)
+    ids = rows.select(F.col("event_id").cast("string").alias("event_id")).distinct()
+    return ids.join(cache, "event_id", "left").select(
+        F.concat(F.lit("f"), F.col("event_id")).alias("event_id"), *TRANSLATED_FIELDS.values())
+
+
+def ticket_translations_job(spark: SparkSession, root: str) -> DataFrame:
+    from placelake.session import run_folder
+    return ticket_translations(*_inputs(spark, root), cache_root=run_folder(spark, "translation_cache"))
