@@ -46,28 +46,31 @@ def containing_pairs(left: DataFrame, right: DataFrame, block: str) -> DataFrame
 
 
 def containment_join(left: DataFrame, right: DataFrame, left_block: str, right_block: str,
-                     left_name: str, right_name: str, fold: bool = True) -> DataFrame:
-    """Inner join of rows whose (folded) names contain one another within a block.
+                     left_name: str, right_name: str, right_cols=(), fold: bool = True) -> DataFrame:
+    """Left rows joined to right entries whose (folded) names contain one another within a block.
 
-    Returns every left column, every right column, and ``_left_key`` /
-    ``_right_key`` (the compared names). Empty names never match.
+    Returns every left column plus ``_left_key`` and ``_right_key`` (the
+    compared names) and ``right_cols``. Empty names never match. Each side is
+    projected once and names are folded once per distinct value; every later
+    use reads the same subtree, so its shuffle is reused.
     """
-    def keyed(df, block, name, key):
-        value = fold_ascii(F.col(name)) if fold else F.col(name)
-        return df.withColumn(key, value).withColumn("_block_" + key, F.col(block))
-
-    lk = keyed(left, left_block, left_name, "_left_key")
-    rk = keyed(right, right_block, right_name, "_right_key")
-    lnames = (lk.where(F.length("_left_key") > 0)
-              .select(F.col("_block__left_key").alias("_b"), F.col("_left_key").alias("name")))
-    rnames = (rk.where(F.length("_right_key") > 0)
-              .select(F.col("_block__right_key").alias("_b"), F.col("_right_key").alias("name")))
-    pairs = containing_pairs(lnames, rnames, "_b")
-    out = (lk.join(pairs, (F.col("_block__left_key") == F.col("_b")) & (F.col("_left_key") == F.col("left_name")))
-           .drop("_b", "left_name"))
-    out = out.join(rk, (F.col("_block__right_key") == F.col("_block__left_key"))
-                   & (F.col("_right_key") == F.col("right_name"))).drop("right_name")
-    return out.drop("_block__left_key", "_block__right_key")
+    def folded(df, block, name, extra):
+        base = (df.select(F.col(block).alias("_b"), F.col(name).alias("_name"), *extra)
+                .where(F.col("_b").isNotNull() & F.col("_name").isNotNull()).distinct())
+        key = fold_ascii(F.col("_name")) if fold else F.col("_name")
+        return base.withColumn("_key", key).where(F.length("_key") > 0)
+
+    lmap = folded(left, left_block, left_name, [])
+    rmap = folded(right, right_block, right_name, list(right_cols))
+    pairs = containing_pairs(lmap.select("_b", F.col("_key").alias("name")),
+                             rmap.select("_b", F.col("_key").alias("name")), "_b")
+    pairs = pairs.select("_b", F.col("left_name").alias("_left_key"), F.col("right_name").alias("_right_key"))
+    matched = (lmap.select("_b", "_name", F.col("_key").alias("_left_key"))
+               .join(pairs, ["_b", "_left_key"])
+               .join(rmap.select("_b", F.col("_key").alias("_right_key"), *right_cols), ["_b", "_right_key"]))
+    rows = (left.where(F.col(left_block).isNotNull() & F.col(left_name).isNotNull())
+            .withColumn("_b", F.col(left_block)).withColumn("_name", F.col(left_name)))
+    return rows.join(matched, ["_b", "_name"]).drop("_b", "_name")
 
 
 def name_join(left: DataFrame, right: DataFrame, left_name: str, right_name: str,

@@ -56,7 +56,7 @@ def next_state(stored: DataFrame, source: DataFrame, changes: DataFrame, keys) -
     extra = [c for c in stored.columns if c not in source.columns]
     if extra:
         incoming = incoming.join(stored.select(*keys, *extra), keys, "left")
-    return kept.unionByName(incoming.select(*stored.columns))
+    return kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
 def mirror(target: DataFrame, source: DataFrame, keys, delete_missing: bool) -> DataFrame:

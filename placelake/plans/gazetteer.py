@@ -26,9 +26,13 @@ GAZETTEER_COLUMNS = ["geonameid", "name", "population", "latitude", "longitude",
 
 
 def dedupe_places(places: DataFrame) -> DataFrame:
-    """One row per geonameid: newest landing, then the smallest other columns, NULL last."""
+    """One row per geonameid: newest landing, then the smallest other columns, NULL last.
+
+    The id filter is explicit (ids are never NULL), so every use of the result
+    in one plan has the same subtree and Spark reuses its shuffle.
+    """
     order = [F.col("landed_on").desc()] + order_of_columns(places, skip={"geonameid", "landed_on"})
-    return first_per_key(places, ["geonameid"], order)
+    return first_per_key(places.where(F.col("geonameid").isNotNull()), ["geonameid"], order)
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
