@@ -107,3 +107,8 @@ def recode(col: Column, mapping: dict, default=None) -> Column:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows counted once (a map-side combined aggregate)."""
     return df.distinct()
+
+
+def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in an explicit order, for inspection (a top-k, not a sample)."""
+    return df.orderBy(*order_by).limit(n)

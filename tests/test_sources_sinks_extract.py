@@ -153,3 +153,26 @@ def test_incremental_enrichment_calls_only_for_new_keys(spark, scratch):
     second = enrich_incrementally(spark, more, "k", ["es"], ["en"], tagger("-2"), root)
     assert sorted(tuple(r) for r in second.collect()) == [("1", "uno-1"), ("2", "dos-1"), ("3", "tres-2")]
     assert second.where(F.col("en").endswith("-2")).count() == 1
+
+
+def test_text_documents_keyed_by_name(spark, scratch):
+    from placelake.sources.files import read_text_documents
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    for key, text in (("101", "line one\nline two"), ("102", "")):
+        with open(os.path.join(folder, f"en.{key}"), "w") as fh:
+            fh.write(text)
+    got = sorted(tuple(r) for r in read_text_documents(spark, folder).collect())
+    assert got == [("101", "line one\nline two"), ("102", "")]
+
+
+def test_mirror_and_preview(spark):
+    from placelake.operators.relational import preview
+    from placelake.operators.snapshot import mirror
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    source = spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string")
+    assert sorted(tuple(r) for r in mirror(target, source, ["k"], delete_missing=False).collect()) == [
+        (1, "a"), (2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in mirror(target, source, ["k"], delete_missing=True).collect()) == [
+        (2, "B"), (3, "c")]
+    assert [r.k for r in preview(target.unionByName(source), [F.col("k").desc()], 2).collect()] == [3, 2]
