@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.functions.text import fold_ascii, trim_unicode
+from placelake.operators.relational import materialize
 
 
 def _substrings_of_lengths(names: DataFrame, name_col: str, lengths_col: str) -> DataFrame:
@@ -50,15 +51,17 @@ def containment_join(left: DataFrame, right: DataFrame, left_block: str, right_b
     """Left rows joined to right entries whose (folded) names contain one another within a block.
 
     Returns every left column plus ``_left_key`` and ``_right_key`` (the
-    compared names) and ``right_cols``. Empty names never match. Each side is
-    projected once and names are folded once per distinct value; every later
-    use reads the same subtree, so its shuffle is reused.
+    compared names) and ``right_cols``. Empty names never match. Each side's
+    distinct names are folded once and materialized (see
+    :func:`~placelake.operators.relational.materialize`): the index, length and
+    lookup branches all read them, and none repeats the fold or the lineage
+    above. Distinct names per block are far fewer than the rows they name.
     """
     def folded(df, block, name, extra):
         base = (df.select(F.col(block).alias("_b"), F.col(name).alias("_name"), *extra)
                 .where(F.col("_b").isNotNull() & F.col("_name").isNotNull()).distinct())
         key = fold_ascii(F.col("_name")) if fold else F.col("_name")
-        return base.withColumn("_key", key).where(F.length("_key") > 0)
+        return materialize(base.withColumn("_key", key).where(F.length("_key") > 0))
 
     lmap = folded(left, left_block, left_name, [])
     rmap = folded(right, right_block, right_name, list(right_cols))

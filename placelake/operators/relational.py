@@ -112,3 +112,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
     """The first ``n`` rows in an explicit order, for inspection (a top-k, not a sample)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    For an intermediate result that several branches of one plan read: each
+    branch then scans the saved rows instead of recomputing the lineage above
+    them (shuffles and Python UDFs included). The folder is the session's
+    ``spark.checkpoint.dir``; losing an executor later costs only re-reading
+    saved files. Runs a job when called.
+    """
+    from placelake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
