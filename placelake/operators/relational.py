@@ -33,17 +33,43 @@ def newest_before(df: DataFrame, col: str, bound: Column) -> Column:
     return df.where(F.col(col) < bound).select(F.max(col)).scalar()
 
 
+def landing_dates(df: DataFrame, on=None, col: str = "landed_on") -> tuple:
+    """The landing ``on`` (default: the newest) and the newest landing before it.
+
+    Returned as a pair of date values (``None`` where there is none), from one
+    small job over the landing column (distinct dates combine map-side, then
+    the top two). Filters built from the values are plain literals: they reach
+    the Parquet scan and prune landing partitions, and a plan that selects a
+    landing in several branches repeats no subquery.
+    """
+    d = F.col(col)
+    if on is None:
+        top = (df.select(d.alias("_d")).where(F.col("_d").isNotNull()).distinct()
+               .orderBy(F.col("_d").desc()).limit(2).collect())
+        days = [r[0] for r in top] + [None, None]
+        return days[0], days[1]
+    current = F.lit(on).cast("date")
+    row = df.agg(F.max(F.when(d < current, d)).alias("_p")).select(current.alias("_c"), "_p").first()
+    return row["_c"], row["_p"]
+
+
+def at_landing(df: DataFrame, day, col: str = "landed_on") -> DataFrame:
+    """Rows of the landing ``day`` (a date value); no rows when ``day`` is None."""
+    if day is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(col) == F.lit(day))
+
+
 def landing(df: DataFrame, on=None, col: str = "landed_on") -> DataFrame:
     """Rows of one landing: ``on`` (a date or date text), or the newest."""
     if on is None:
-        return df.where(F.col(col) == newest_value(df, col))
+        return at_landing(df, landing_dates(df, None, col)[0], col)
     return df.where(F.col(col) == F.lit(on).cast("date"))
 
 
 def previous_landing(df: DataFrame, on=None, col: str = "landed_on") -> DataFrame:
     """Rows of the newest landing before ``on`` (or before the newest landing)."""
-    current = newest_value(df, col) if on is None else F.lit(on).cast("date")
-    return df.where(F.col(col) == newest_before(df, col, current))
+    return at_landing(df, landing_dates(df, on, col)[1], col)
 
 
 def smallest_by(df: DataFrame, keys, by: str) -> DataFrame:

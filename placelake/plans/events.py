@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from placelake.functions.text import markup_to_html
-from placelake.operators.relational import first_per_key, landing, previous_landing
+from placelake.operators.relational import at_landing, first_per_key, landing, landing_dates
 from placelake.operators.snapshot import diff_snapshot, next_state
 from placelake.sinks.files import write_snapshot, write_state
 from placelake.sources.files import read_csv
@@ -60,8 +60,9 @@ def focus_city_id(published: DataFrame, postcode: str = FOCUS_POSTCODE):
 def event_changes(meetups: DataFrame, published: DataFrame, on=None,
                   delete_on_empty: bool = False) -> DataFrame:
     """Insert, update or delete per event id between the previous and current landing."""
-    stored = shape_events(previous_landing(meetups, on))
-    source = shape_events(landing(meetups, on))
+    now, before = landing_dates(meetups, on)
+    stored = shape_events(at_landing(meetups, before))
+    source = shape_events(at_landing(meetups, now))
     changes = diff_snapshot(stored, source, ["event_id"], delete_on_empty=delete_on_empty)
     return changes.select(focus_city_id(published).alias("city_id"), "event_id", "change")
 
@@ -76,8 +77,9 @@ def one_document(events: DataFrame) -> DataFrame:
 def event_next_state(meetups: DataFrame, published: DataFrame, on=None,
                      delete_on_empty: bool = False) -> DataFrame:
     """Stored documents of the previous landing with the current landing applied."""
-    stored = one_document(shape_events(previous_landing(meetups, on)))
-    source = one_document(shape_events(landing(meetups, on)))
+    now, before = landing_dates(meetups, on)
+    stored = one_document(shape_events(at_landing(meetups, before)))
+    source = one_document(shape_events(at_landing(meetups, now)))
     changes = diff_snapshot(stored, source, ["event_id"], delete_on_empty=delete_on_empty)
     return next_state(stored, source, changes, ["event_id"])
 

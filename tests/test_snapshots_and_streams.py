@@ -85,3 +85,26 @@ def test_event_stream_ignores_older_late_landing(spark, data_dir):
     got = feeds.current_events(spark, state, meetups.schema)
     want = events.community_events(meetups)
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
+
+
+def test_landing_dates_and_literal_filters(spark):
+    import datetime as dt
+
+    from placelake.operators.relational import landing, landing_dates, previous_landing
+    d = dt.date
+    rows = spark.createDataFrame([(d(2023, 10, 9), 1), (d(2023, 10, 11), 2), (d(2023, 10, 11), 3),
+                                  (None, 4), (d(2023, 10, 10), 5)], "landed_on date, v int")
+    assert landing_dates(rows) == (d(2023, 10, 11), d(2023, 10, 10))
+    assert landing_dates(rows, "2023-10-10") == (d(2023, 10, 10), d(2023, 10, 9))
+    assert landing_dates(rows, "2023-10-09") == (d(2023, 10, 9), None)
+    assert sorted(r.v for r in landing(rows).collect()) == [2, 3]
+    assert [r.v for r in previous_landing(rows).collect()] == [5]
+    assert previous_landing(rows, "2023-10-09").count() == 0
+    single = rows.where("v = 1")
+    assert landing_dates(single) == (d(2023, 10, 9), None)
+    assert previous_landing(single).count() == 0
+    empty = rows.where("v < 0")
+    assert landing_dates(empty) == (None, None)
+    assert landing(empty).count() == 0
+    # The chosen landing is a literal filter, visible to the scan.
+    assert "scalar-subquery" not in landing(rows)._jdf.queryExecution().optimizedPlan().toString()
