@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from placelake.functions import bands
 from placelake.functions.bands import band
 from placelake.functions.clock import seconds_of_day, split_hms
+from placelake.operators.relational import materialize
 from placelake.plans.gazetteer import CITIES_CTE as GAZETTEER_CITIES_CTE
 from placelake.plans.gazetteer import gazetteer
 from placelake.sinks.files import write_partitioned, write_snapshot
@@ -253,7 +254,8 @@ def city_climate_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_tags_job(spark: SparkSession, root: str) -> DataFrame:
-    cities = _cities(spark, root)
+    # Read by the climate join and the city facts: computed once.
+    cities = materialize(_cities(spark, root))
     monthly = monthly_climate(cities, *_series(spark, root))
     return city_tags(city_climate_profile(monthly), cities)
 
@@ -263,7 +265,7 @@ def city_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def climate_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    return climate_coverage(_cities(spark, root), *_series(spark, root))
+    return climate_coverage(materialize(_cities(spark, root)), *_series(spark, root))
 
 
 def pending_weather_work_job(spark: SparkSession, root: str) -> DataFrame:
