@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from placelake.operators.relational import first_per_key
 from placelake.sinks.files import write_state
 from placelake.sources.files import latest_state_path
 
@@ -44,8 +45,10 @@ def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, tran
     old_path = latest_state_path(spark, cache_root)
     cache = (spark.read.schema(out_schema).parquet(old_path) if old_path
              else spark.createDataFrame([], out_schema))
-    todo = (rows.select(F.col(key).cast("string").alias(key), *fields)
-            .dropDuplicates([key]).join(cache.select(key), key, "left_anti"))
+    # A key seen with several texts is transformed once, on its smallest text.
+    keyed = rows.select(F.col(key).cast("string").alias(key), *fields)
+    todo = (first_per_key(keyed, [key], [F.col(f).asc_nulls_last() for f in fields])
+            .join(cache.select(key), key, "left_anti"))
 
     def run(batches):
         for pdf in batches:

@@ -45,14 +45,15 @@ def write_partitioned(df: DataFrame, root: str, by, snapshot_date: str | None =
     w.save(root)
 
 
-def write_state(df: DataFrame, root: str, version: int | None = None) -> str:
+def write_state(df: DataFrame, root: str, version: int | None = None, prefix: str = "v=") -> str:
     """Write a new version of a state table and return its folder.
 
     The plan that produced ``df`` may read an older version; nothing it reads
     is overwritten. Readers take the newest version with a ``_SUCCESS`` marker.
+    ``prefix`` names the kind of version (``v=`` whole tables, ``d=`` deltas).
     """
     version = int(time.time() * 1000) if version is None else version
-    path = f"{root.rstrip('/')}/v={version:015d}"
+    path = f"{root.rstrip('/')}/{prefix}{version:015d}"
     df.write.mode("overwrite").parquet(path)
     return path
 

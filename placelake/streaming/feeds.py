@@ -1,11 +1,16 @@
 """Streaming jobs: results kept current while landings arrive as a stream.
 
 Each job reads its landing folder as a file stream and keeps its result in a
-versioned Parquet state table. Micro-batch ``n`` reads the newest complete
-version older than ``n`` and writes version ``n``, so a batch replayed after
-a failure rewrites the same version and nothing is counted twice; the
-stream's checkpoint records which files each batch took, so a restart
-resumes without loss.
+versioned Parquet state table. Micro-batch ``n`` writes version ``n`` from
+versions older than ``n`` only, so a batch replayed after a failure rewrites
+the same version and nothing is counted twice; the stream's checkpoint
+records which files each batch took, so a restart resumes without loss.
+
+The keyed result of the hourly means is kept as deltas: a batch writes only
+the groups it updated (``d=n``), and every ``compact_every`` batches the
+newest row per key is folded into a whole table (``v=n``). A batch costs its
+own updates, not a rewrite of the table; readers take the newest whole table
+plus the deltas after it.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from placelake.operators.relational import first_per_key
 from placelake.plans.climate import HOURLY_MEASURES, YEAR_MONTH
 from placelake.plans.events import EVENT_COLUMNS, shape_events
 from placelake.sinks.files import write_state
@@ -32,6 +38,40 @@ def read_state_table(spark: SparkSession, root: str, schema: StructType) -> Data
     return _previous_version(spark, root, 1 << 62, schema)
 
 
+def _number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("=", 1)[1])
+
+
+def read_keyed_state(spark: SparkSession, root: str, keys, schema: StructType,
+                     before: int = 1 << 62) -> DataFrame:
+    """Newest row per key over the newest whole table older than ``before`` and
+    the complete deltas between it and ``before``."""
+    wholes = [p for p in _versions(spark, root) if _number(p) < before]
+    since = _number(wholes[-1]) if wholes else -1
+    deltas = [p for p in _versions(spark, root, "d=") if since < _number(p) < before]
+    base = (spark.read.schema(schema).parquet(wholes[-1]) if wholes
+            else spark.createDataFrame([], schema))
+    if not deltas:
+        return base
+    version = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"/d=(\d+)/", 1).cast("long")
+    updates = spark.read.schema(schema).parquet(*deltas).select(*schema.fieldNames(), version.alias("_v"))
+    rows = base.withColumn("_v", F.lit(-1).cast("long")).unionByName(updates)
+    return first_per_key(rows, list(keys), [F.col("_v").desc()]).drop("_v")
+
+
+def _upsert(spark: SparkSession, state_root: str, keys, schema: StructType, compact_every: int):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*schema.fieldNames())
+        if batch_id % compact_every:
+            write_state(rows, state_root, version=batch_id, prefix="d=")
+            return
+        old = read_keyed_state(spark, state_root, keys, schema, before=batch_id)
+        both = old.withColumn("_v", F.lit(0)).unionByName(rows.withColumn("_v", F.lit(1)))
+        write_state(first_per_key(both, list(keys), [F.col("_v").desc()]).drop("_v"),
+                    state_root, version=batch_id)
+    return apply
+
+
 def _file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None,
                  file_glob: str | None = None):
     r = spark.readStream.schema(schema)
@@ -64,22 +104,15 @@ def hourly_means_updates(hourly: DataFrame) -> DataFrame:
         *[F.avg(src).cast("int").alias(out) for src, out in HOURLY_MEASURES.items()])
 
 
-def _upsert(spark: SparkSession, state_root: str, keys, schema: StructType):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        old = _previous_version(spark, state_root, batch_id, schema)
-        new = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*schema.fieldNames()))
-        write_state(new, state_root, version=batch_id)
-    return apply
-
-
 def start_hourly_means_stream(spark: SparkSession, source: str, schema: StructType,
                               state_root: str, checkpoint: str, files_per_batch: int | None = None,
-                              available_now: bool = True, file_glob: str | None = None):
-    """Start the stream over the Parquet files of folder ``source``; updated
-    groups of each batch are merged into the state table."""
+                              available_now: bool = True, file_glob: str | None = None,
+                              compact_every: int = 16):
+    """Start the stream over the Parquet files of folder ``source``; the groups
+    each batch updates are written as a delta of the state table."""
     updates = hourly_means_updates(_file_stream(spark, source, schema, files_per_batch, file_glob))
     w = (updates.writeStream.outputMode("update")
-         .foreachBatch(_upsert(spark, state_root, YEAR_MONTH, HOURLY_STATE_SCHEMA))
+         .foreachBatch(_upsert(spark, state_root, YEAR_MONTH, HOURLY_STATE_SCHEMA, compact_every))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -132,7 +165,7 @@ def _run(spark: SparkSession, root: str, table: str, start, files_per_batch=None
 
 def hourly_means_stream_job(spark: SparkSession, root: str) -> DataFrame:
     _, state = _run(spark, root, "hourly_weather", start_hourly_means_stream)
-    return read_state_table(spark, state, HOURLY_STATE_SCHEMA)
+    return read_keyed_state(spark, state, YEAR_MONTH, HOURLY_STATE_SCHEMA)
 
 
 def event_feed_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from placelake.operators.snapshot import diff_snapshot, next_state
 from placelake.plans import climate, events
+from placelake.plans.climate import YEAR_MONTH
 from placelake.streaming import feeds
 from placelake.tables import read_table
 
@@ -51,7 +53,8 @@ def _split_into_files(df, folder, parts):
     df.repartition(parts).write.mode("append").parquet(folder)
 
 
-def test_hourly_stream_in_batches_with_restart(spark, data_dir):
+@pytest.mark.parametrize("compact_every", [16, 2, 1])
+def test_hourly_stream_in_batches_with_restart(spark, data_dir, compact_every):
     root = os.path.join(data_dir, "odd")
     hourly = read_table(spark, root, "hourly_weather")
     work = tempfile.mkdtemp(prefix="placelake-stream-")
@@ -61,12 +64,16 @@ def test_hourly_stream_in_batches_with_restart(spark, data_dir):
     _split_into_files(hourly.sample(0.2, seed=3), src, 2)
     schema = hourly.schema
     state, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
-    q = feeds.start_hourly_means_stream(spark, src, schema, state, ckpt, files_per_batch=2)
+    q = feeds.start_hourly_means_stream(spark, src, schema, state, ckpt, files_per_batch=2,
+                                        compact_every=compact_every)
     q.awaitTermination()
     # A restart on the same checkpoint finds nothing new and changes nothing.
-    q = feeds.start_hourly_means_stream(spark, src, schema, state, ckpt, files_per_batch=2)
+    q = feeds.start_hourly_means_stream(spark, src, schema, state, ckpt, files_per_batch=2,
+                                        compact_every=compact_every)
     q.awaitTermination()
-    got = feeds.read_state_table(spark, state, feeds.HOURLY_STATE_SCHEMA)
+    kinds = sorted({name[:2] for name in os.listdir(state)})
+    assert kinds == (["v="] if compact_every == 1 else ["d=", "v="])
+    got = feeds.read_keyed_state(spark, state, YEAR_MONTH, feeds.HOURLY_STATE_SCHEMA)
     want = climate.monthly_hourly_means(hourly)
     assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(*got.columns)))
 
