@@ -100,3 +100,13 @@ def test_containment_join_folds_and_blocks(spark):
     got = {(r.row, r.id) for r in containment_join(prices, cities, "cc", "c3", "city", "name",
                                                    right_cols=["id"]).collect()}
     assert got == {(1, 10), (2, 11), (2, 12)}
+
+
+def test_containment_join_plan_reads_folded_names_once(spark):
+    prices = spark.createDataFrame([("ESP", "Málaga", 1), ("ESP", "Sevilla", 2)], "cc string, city string, row long")
+    cities = spark.createDataFrame([("ESP", "Malaga", 10), ("ESP", "Sevílla", 11)], "c3 string, name string, id long")
+    joined = containment_join(prices, cities, "cc", "c3", "city", "name", right_cols=["id"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    # Both sides' folded names are saved once; the join plan runs no Python.
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert {(r.row, r.id) for r in joined.collect()} == {(1, 10), (2, 11)}
