@@ -187,10 +187,17 @@ class _Words(dict):
         super().__init__()
         self._encoder = encoder
         self._old = {}
+        self._stops = {stop: encoder._split(stop) for stop in ",."}
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
-        if ids is None:
+        if ids is None and word.isalpha():  # one piece
+            piece = " " + word
+            ids = array("i", self._encoder.piece(
+                piece if piece.isascii() else piece.encode().decode("latin-1"))).tobytes()
+        elif ids is None and word[-1:] in self._stops and word[:-1].isalpha():
+            return self[word[:-1]] + self._stops[word[-1]]
+        elif ids is None:
             ids = self._encoder._split(" " + word)
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
@@ -223,7 +230,8 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
         return pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return token_ids(text)
+    # Spark runs a deterministic function again for every expression that uses its result.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:
@@ -232,7 +240,7 @@ def decode(ids: Column | str, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
         coder = encoder_of(rank_file)
-        return pa.array([coder.decode(x.values.to_pylist()) if x.is_valid else b""
+        return pa.array([coder.decode(np.asarray(x.values).tolist()) if x.is_valid else b""
                          for x in lists], pa.binary())
 
     return token_bytes(ids)

@@ -5,7 +5,8 @@ signature coordinate with its value is a term, and documents are posted under
 their terms. Two documents of the wanted similarity agree in at least a known
 number of terms, so each needs posting only under its rarest terms: the most
 common ones up to that number are skipped. Agreements are then counted on the
-whole signatures, and pairs above the threshold are confirmed on the full sets.
+whole signatures, and pairs above the threshold are confirmed on the full sets
+unless a sketch of the sets already rules them out.
 
 Groups of copies never become all their pairs. Equal sets are one class from
 the start. Each posting list is first linked to its smallest document; only
@@ -32,6 +33,8 @@ SHINGLE = 5
 COORDINATES = 32
 # Share of wanted pairs whose signatures may agree in too few coordinates.
 MISSED = 1e-4
+# Bits of a set's parity sketch.
+PARITY = 2048
 # Members of a posting list that one block holds.
 BLOCK = 2_000
 
@@ -70,6 +73,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of shingles.
+
+    Common shingles cancel out between two sets, so their sketches differ in
+    at most as many bits as the sets have different members.
+    """
+    counts = np.bincount((shingles % np.uint64(PARITY)).astype(np.int64), minlength=PARITY)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, shape, signature``; equal sets have the same shape."""
 
@@ -120,11 +133,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _agree(one: str, other: str, agreements: int, percent: int):
-    """Signatures and set sizes allow the wanted similarity."""
+    """Set sizes, parity sketches and signatures allow the wanted similarity."""
     same = F.aggregate(F.zip_with(f"{one}.signature", f"{other}.signature", lambda x, y: (x == y).cast("int")),
                        F.lit(0), lambda total, x: total + x)
     sizes = [F.col(f"{x}.n_shingles") for x in (one, other)]
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (same >= agreements)
+    differ = F.aggregate(F.zip_with(f"{one}.parity", f"{other}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, x: total + x)
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1])) & (same >= agreements))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,13 +162,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
+                found = list(shingle_sets(part.column(1)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1))], pa.binary())],
-                    ["doc", "shingles"])
+                    [part.column(0), pa.array([s.tobytes() for s in found], pa.binary()),
+                     pa.array([parity(s) for s in found], pa.list_(pa.int64()))], ["doc", "shingles", "parity"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(involved, "doc", "left_semi")
-    sets = materialize(texts.mapInArrow(full_sets, "doc bigint, shingles binary"))
-    marks = classes.select("doc", "n_shingles", "signature").join(involved, "doc", "left_semi")
+    sets = materialize(texts.mapInArrow(full_sets, "doc bigint, shingles binary, parity array<bigint>"))
+    marks = classes.select("doc", "n_shingles", "signature").join(sets.select("doc", "parity"), "doc")
 
     hubs = posted.groupBy("term").agg(F.min("doc").alias("a"))
     pairs = posted.join(hubs, "term").where("doc > a").select("a", F.col("doc").alias("b")).distinct()
@@ -169,7 +186,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     open_lists = materialize(
         listed.join(lists, "term").join(marks, "doc")
-        .select("term", "doc", "component", "n_shingles", "signature", blocks.alias("blocks"),
+        .select("term", "doc", "component", "n_shingles", "signature", "parity", blocks.alias("blocks"),
                 (F.col("component") == F.col("top.component")).alias("top")))
     members = open_lists.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     outside = open_lists.where("NOT top").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -102,7 +102,7 @@ class WordIds(dict):
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, then the end id, as little-endian 32-bit integers."""
         words = text.replace("\n", " ").split(" ") if text else ()
-        new = [w for w in set(words).difference(self) if len(w) <= 64 and w not in self._old]
+        new = [w for w in set(words) if w not in self and len(w) <= 64 and w not in self._old]
         if len(new) > 1:
             self._learn(new)
         return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
