@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelake.tables import read_table
+from placelake.llm import corpus_table
 
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -272,4 +272,4 @@ def encoded_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
 
 def encoded_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    return encoded_documents(read_table(spark, root, "documents"), rank_file_at())
+    return encoded_documents(corpus_table(spark, root, "documents"), rank_file_at())

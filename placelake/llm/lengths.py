@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placelake.llm import corpus_table
 from placelake.llm.byte_bpe import count_tokens, rank_file_at
 from placelake.operators.relational import materialize
-from placelake.tables import read_table
 
 # Lengths per block: sums run over blocks first and then within each block, so
 # no task has to hold all distinct lengths.
@@ -74,5 +74,5 @@ def truncated_total(limits: DataFrame, limit: int) -> DataFrame:
 
 def token_lengths_job(spark: SparkSession, root: str) -> DataFrame:
     """Context limits over the whole ``documents`` table."""
-    histogram = length_histogram(read_table(spark, root, "documents"), rank_file_at())
+    histogram = length_histogram(corpus_table(spark, root, "documents"), rank_file_at())
     return context_limits(materialize(histogram))

@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placelake.llm import corpus_table
 from placelake.llm.components import connected_components
 from placelake.llm.words import hash_words, runs_of
 from placelake.operators.relational import materialize
-from placelake.tables import read_table
 
 SHINGLE = 5
 COORDINATES = 32
@@ -213,5 +213,5 @@ def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of the ``documents`` table at a similarity of 0.85."""
-    found = near_duplicates(read_table(spark, root, "documents"), percent=85)
+    found = near_duplicates(corpus_table(spark, root, "documents"), percent=85)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelake.llm import corpus_table
 from placelake.llm.words import hash_words, mixed, runs_of
-from placelake.tables import read_table
 
 WINDOW = 50
 ROUNDS = 7
@@ -279,6 +279,6 @@ def without_repeats(docs: DataFrame, spaced: bool = True) -> DataFrame:
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each text of the ``documents`` table, by a digest."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
     return without_repeats(docs, spaced=False).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from placelake.llm import corpus_table
 from placelake.session import run_folder
-from placelake.tables import read_table
 
 END_ID = 1
 # Documents of one block together have about this many tokens.
@@ -222,5 +222,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the ``documents`` table as token files and list what they hold."""
     path = run_folder(spark, "token-files")
-    write_token_files(read_table(spark, root, "documents"), path, tokenizer_at())
+    write_token_files(corpus_table(spark, root, "documents"), path, tokenizer_at())
     return read_token_files(spark, path)
