@@ -18,6 +18,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,14 +184,16 @@ def _parsed(texts: pa.Array):
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc, version, places``: starts of windows that a document with a smaller id has.
 
-    ``docs`` has ``doc, version, text``, with no NULL in the first two.
+    ``docs`` has ``doc, version, text`` and may have more. Its other columns go
+    along, so that a caller who joins the same rows with the result shares their
+    shuffle. Rows without ``doc`` have no windows.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     question = "bucket int, asked binary, sure binary"
 
     def ask_names(batches):
         for batch in batches:
-            found = []
+            batch, found = batch.filter(pc.is_valid(batch.column(0))), [np.empty(0, ENTRY)]
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
                 _, _, name, _, _, text, place, fits = _parsed(part.column(2))
@@ -199,7 +202,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def ask_windows(batches):
         for batch in batches:
-            found = []
+            batch = batch.select(["doc", "version", "text", "places"])
+            batch, found = batch.filter(pc.is_valid(batch.column(0))), [np.empty(0, ENTRY)]
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
                 words, first, name, low, high, text, place, fits = _parsed(part.column(2))
@@ -222,8 +226,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 found.append(_entries(windows[open_], part, owner, starts - first[:-1][owner]))
             yield _asked(np.concatenate(found), True, buckets)
 
-    names = _places(docs.mapInArrow(ask_names, question), buckets, later=False)
-    with_names = docs.join(names, ["doc", "version"], "left").select("doc", "version", "text", "places")
+    names = _places(docs.select("doc", "version", "text").mapInArrow(ask_names, question), buckets, later=False)
+    with_names = docs.join(names, ["doc", "version"], "left")
     return _places(with_names.mapInArrow(ask_windows, question), buckets, later=True)
 
 
@@ -272,7 +276,7 @@ def without_repeats(docs: DataFrame, spaced: bool = True) -> DataFrame:
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed", "kept")]
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.xxhash64("text").alias("version"), "text",
                        F.struct(F.col("doc_id"), *[F.col(f"`{c}`") for c in others]).alias("row"))
-    repeats = repeated_windows(rows.where("doc IS NOT NULL").select("doc", "version", "text"))
+    repeats = repeated_windows(rows)
     cuts = rows.join(repeats, ["doc", "version"], "left").select("row", "text", cut("text", "places").alias("cut"))
     return cuts.select("row.*", "text", "cut.*")
 

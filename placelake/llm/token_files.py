@@ -31,6 +31,8 @@ END_ID = 1
 # Documents of one block together have about this many tokens.
 BLOCK_TOKENS = 1 << 20
 MEMO_WORDS = 300_000
+# Texts encoded together.
+ROWS = 500
 
 # Bytes of the four ids that a control byte describes, two bits for each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -68,44 +70,59 @@ def unpack(controls: bytes, data: bytes) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Packed ids of words between blanks, encoded when first seen.
+    """Packed ids of words between blanks.
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row. A full memo becomes the old one, from
-    which words still in use come back.
+    The tokenizer never joins characters across white space or letters with
+    other characters, so a text's ids are those of its words in a row. New words
+    are encoded together. A full memo becomes the old one, from which words
+    still in use come back.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._old = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._stops = {stop: self._encoded(stop) for stop in ",."}
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
+        if ids is None and word[-1:] in self._stops and word[:-1].isalpha():
+            return self[word[:-1]] + self._stops[word[-1]]
         if ids is None:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            lower = word.lower() if word.isascii() and word.isalpha() else word
+            ids = self[lower] if lower != word else self._encoded(word)
         if len(word) <= 64:
-            if len(self) >= MEMO_WORDS:
-                self._old = dict(self)
-                self.clear()
             self[word] = ids
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words together, which is faster than one by one."""
-        if len(self) + len(words) > MEMO_WORDS:
+    def _learn(self, words: set[str]) -> None:
+        """Encode words of letters in one go; each ends with a token that only ends words."""
+        bases = {w[:-1] if w[-1:] in self._stops else w for w in words}
+        bases = {w.lower() if w.isascii() else w for w in bases if len(w) <= 64 and w.isalpha()}
+        new = [w for w in bases if w not in self and w not in self._old]
+        if len(self) + len(new) > MEMO_WORDS:
             self._old = dict(self)
             self.clear()
-        for word, found in zip(words, self._tokenizer.encode_batch(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text, then the end id, as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ") if text else ()
-        new = [w for w in set(words) if w not in self and len(w) <= 64 and w not in self._old]
-        if len(new) > 1:
-            self._learn(new)
-        return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
+        ids = np.frombuffer(self._encoded(" ".join(new)), "<u4")
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) == len(new):
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(new, (4 * ends).tolist()):
+                self[word] = data[begin:end]
+                begin = end
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each whole text's ids, then the end id, as little-endian 32-bit integers."""
+        words = [t.replace("\n", " ").split(" ") if t else () for t in texts]
+        self._learn(set().union(*words).difference(("",)))
+        end = END_ID.to_bytes(4, "little")
+        return [b"".join(map(self.__getitem__, w)) + end for w in words]
 
 
 @lru_cache(maxsize=2)
@@ -130,8 +147,9 @@ def rank_ids(docs: DataFrame, definition: str) -> np.ndarray:
     def count(batches):
         words, counts = words_of(definition), np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts += np.bincount(np.frombuffer(words.encode(text), "<u4"), minlength=size)
+            for at in range(0, len(batch), ROWS):
+                ids = b"".join(words.encode(batch.column(0).slice(at, ROWS).to_pylist()))
+                counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
@@ -153,37 +171,30 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     rank_of = np.empty(len(order), np.uint32)
     rank_of[order] = np.arange(len(order), dtype=np.uint32)
 
-    def coded(batches):
-        words = words_of(definition)
-        for batch in batches:
-            ids = [np.frombuffer(words.encode(t), "<u4") for t in batch.column(1).to_pylist()]
-            rows = [pack(rank_of[i]) for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([c for c, _ in rows], pa.binary()), pa.array([d for _, d in rows], pa.binary())],
-                ["doc_id", "n", "controls", "data"])
-
     def blocks(batches):
-        part, before, total, held = TaskContext.get().partitionId(), 0, 0, []
+        words, part, before, total, held = words_of(definition), TaskContext.get().partitionId(), 0, 0, []
 
         def block():
-            docs, counts, controls, data = zip(*held)
+            docs, counts, coded = zip(*held)
+            controls, data = zip(*coded)
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "before": before, "total": total, "doc_ids": docs, "n_tokens": counts,
                   "controls": b"".join(controls), "data": b"".join(data)}], schema=BLOCK_ARROW)
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                held.append(row)
-                total += row[1]
-                if total >= BLOCK_TOKENS:
-                    yield block()
-                    before, total, held = before + total, 0, []
+            for at in range(0, len(batch), ROWS):
+                rows = batch.slice(at, ROWS)
+                for doc, ids in zip(rows.column(0).to_pylist(), words.encode(rows.column(1).to_pylist())):
+                    held.append((doc, len(ids) // 4, pack(rank_of[np.frombuffer(ids, "<u4")])))
+                    total += len(ids) // 4
+                    if total >= BLOCK_TOKENS:
+                        yield block()
+                        before, total, held = before + total, 0, []
         if held:
             yield block()
 
-    documents = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    (documents.mapInArrow(coded, "doc_id bigint, n bigint, controls binary, data binary")
+    # texts are dealt out before they are encoded: finding the ranges then reads ids alone
+    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
     ranks = docs.sparkSession.createDataFrame([(order.astype("<u4").tobytes(),)], "ids binary")
