@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placelake.functions.parse import parse_number
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -27,4 +29,4 @@ def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
 def parse_point(col: Column) -> tuple[Column, Column]:
     """``(lat;lon)`` text to two doubles, NULL when missing or unparsable."""
     parts = F.split(F.regexp_replace(col, r"[()]", ""), ";")
-    return (F.get(parts, 0).try_cast("double"), F.get(parts, 1).try_cast("double"))
+    return parse_number(F.get(parts, 0)), parse_number(F.get(parts, 1))

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def py_dict_as_json(col: Column) -> Column:
     """Python-literal dict text to JSON text: a bare ``None`` value becomes ``null``.
 
@@ -25,8 +28,13 @@ def py_dict_to_map(col: Column, value_type: str = "string") -> Column:
 
 
 def parse_number(col: Column) -> Column:
-    """Text that parses as a number, else NULL (thousands separators do not)."""
-    return col.try_cast("double")
+    """Text that is a number and nothing else, else NULL.
+
+    A bare cast would also take type suffixes (``45d``), which are not numbers
+    in landed text. Thousands separators do not parse.
+    """
+    text = col.cast("string")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def reference_year(col: Column) -> Column:

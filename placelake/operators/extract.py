@@ -113,15 +113,34 @@ def keyed_series(payloads: DataFrame, text_col: str, codes: dict) -> DataFrame:
                           F.explode("countries").alias("country_code", "values"))
 
 
+def _struct_arrays(df: DataFrame, keep: set, sep: str):
+    """Flattened names and expressions of the arrays of structs outside other arrays."""
+    fields = [(F.col(f"`{f.name}`"), f.name, f.name, f.dataType) for f in df.schema.fields]
+    while fields:
+        expr, name, leaf, dtype = fields.pop()
+        if leaf in keep:
+            continue
+        if isinstance(dtype, StructType):
+            fields += [(expr[f.name], f"{name}{sep}{f.name}", f.name, f.dataType) for f in dtype.fields]
+        elif isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+            yield name, expr
+
+
 def flatten(df: DataFrame, keep=(), sep: str = "_", index_arrays: bool = False,
             array_widths: dict | None = None) -> DataFrame:
     """Nested struct fields to ``a_b`` columns, one ``select`` over the schema.
 
     Fields named in ``keep`` stay nested at any depth. With ``index_arrays``,
     arrays of structs expand to ``a_0_b`` columns up to the width given per
-    array in ``array_widths`` (default 1).
+    array in ``array_widths``. One job finds the widths that are not given from
+    the longest array, so no element is lost; arrays inside arrays stay whole.
     """
     keep, widths = set(keep), dict(array_widths or {})
+    if index_arrays:
+        unknown = {name: expr for name, expr in _struct_arrays(df, keep, sep) if name not in widths}
+        if unknown:
+            longest = df.agg(*[F.max(F.size(expr)).alias(str(i)) for i, expr in enumerate(unknown.values())]).first()
+            widths |= {name: max(size or 0, 1) for name, size in zip(unknown, longest)}
     cols = []
 
     def walk(expr: Column, name: str, dtype: DataType, leaf_name: str):
@@ -130,8 +149,8 @@ def flatten(df: DataFrame, keep=(), sep: str = "_", index_arrays: bool = False,
         elif isinstance(dtype, StructType):
             for f in dtype.fields:
                 walk(expr[f.name], f"{name}{sep}{f.name}" if name else f.name, f.dataType, f.name)
-        elif index_arrays and isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
-            for i in range(widths.get(name, 1)):
+        elif name in widths and isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+            for i in range(widths[name]):
                 walk(F.get(expr, i), f"{name}{sep}{i}", dtype.elementType, leaf_name)
         else:
             cols.append(expr.alias(name))

@@ -30,15 +30,13 @@ class _Node:
         self.children, self.texts = [], []
 
     def text(self) -> str:
-        parts = []
-
-        def walk(n):
-            for item in n.texts_and_children():
-                if isinstance(item, str):
-                    parts.append(item)
-                else:
-                    walk(item)
-        walk(self)
+        parts, rest = [], [self]
+        while rest:  # pages can nest deeper than Python calls
+            item = rest.pop()
+            if isinstance(item, str):
+                parts.append(item)
+            else:
+                rest.extend(reversed(item.texts_and_children()))
         return " ".join(" ".join(parts).split())
 
     def texts_and_children(self):
@@ -104,14 +102,16 @@ def select(root: _Node, steps) -> list[_Node]:
     """Apply steps ``(tag, attrs, pick)``; ``pick`` is 'first', 'all' or an index."""
     current = [root]
     for tag, attrs, pick in steps:
-        nxt = []
+        nxt, seen = [], set()
         for node in current:
             hits = _descendants(node, tag, attrs)
             if pick == "first":
                 hits = hits[:1]
             elif isinstance(pick, int):
                 hits = hits[pick:pick + 1]
-            nxt.extend(hits)
+            # an element inside nested lists is found from each of them, but is one hit
+            nxt.extend(h for h in hits if id(h) not in seen)
+            seen.update(map(id, hits))
         current = nxt
     return current
 

@@ -17,7 +17,6 @@ def page_element_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Listings flattened to ``a_b`` columns; images stay nested, the first
-    three availability windows are indexed."""
-    return flatten(read_table(spark, root, "home_listings"), keep=("images",), index_arrays=True,
-                   array_widths={"available": 3})
+    """Listings flattened to ``a_b`` columns; images stay nested, all
+    availability windows are indexed."""
+    return flatten(read_table(spark, root, "home_listings"), keep=("images",), index_arrays=True)

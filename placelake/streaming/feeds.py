@@ -23,7 +23,7 @@ from placelake.operators.relational import first_per_key
 from placelake.plans.climate import HOURLY_MEASURES, YEAR_MONTH
 from placelake.plans.events import EVENT_COLUMNS, shape_events
 from placelake.sinks.files import write_state
-from placelake.sources.files import _versions
+from placelake.sources.files import _versions, is_folder
 
 
 def _previous_version(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -155,10 +155,13 @@ def current_events(spark: SparkSession, state_root: str, schema: StructType) ->
 
 def _run(spark: SparkSession, root: str, table: str, start, files_per_batch=None):
     from placelake.session import run_folder
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    # a table of part files is streamed from its own folder, a single file by its name
+    source, names = (path, None) if is_folder(spark, path) else (root, f"{table}.parquet")
     run = run_folder(spark, table + "_stream")
-    query = start(spark, root, schema, f"{run}/state", f"{run}/checkpoint", files_per_batch,
-                  file_glob=f"{table}.parquet")
+    query = start(spark, source, schema, f"{run}/state", f"{run}/checkpoint", files_per_batch,
+                  file_glob=names)
     query.awaitTermination()
     return schema, f"{run}/state"
 
