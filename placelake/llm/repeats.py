@@ -152,6 +152,14 @@ def _places(questions: DataFrame, buckets: int, later: bool) -> DataFrame:
             sure += batch.column(2).to_pylist()
         entries, known = _answered(np.frombuffer(b"".join(asked), ENTRY), later)
         found = np.concatenate([entries[known & (entries["at"] != _TOLD)], np.frombuffer(b"".join(sure), ENTRY)])
+        bucket = (mixed(found["doc"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        found, ends = found[np.argsort(bucket, kind="stable")], np.cumsum(np.bincount(bucket, minlength=buckets))
+        rows = [(i, found[a:b].tobytes()) for i, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if a < b]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "found"])
+
+    def gather(batches):
+        found = np.frombuffer(b"".join(x for batch in batches for x in batch.column(1).to_pylist()), ENTRY)
         found = found[np.lexsort((found["version"], found["doc"]))]
         if len(found):
             new = (found["doc"][1:] != found["doc"][:-1]) | (found["version"][1:] != found["version"][:-1])
@@ -161,8 +169,8 @@ def _places(questions: DataFrame, buckets: int, later: bool) -> DataFrame:
                  pa.ListArray.from_arrays(np.append(begins, len(found)).astype(np.int32), pa.array(found["at"]))],
                 ["doc", "version", "places"])
 
-    return (questions.repartition(buckets, "bucket").mapInArrow(answer, "doc bigint, version bigint, places array<int>")
-            .groupBy("doc", "version").agg(F.flatten(F.collect_list("places")).alias("places")))
+    answers = questions.repartition(buckets, "bucket").mapInArrow(answer, "bucket int, found binary")
+    return answers.repartition(buckets, "bucket").mapInArrow(gather, "doc bigint, version bigint, places array<int>")
 
 
 def _entries(keys, batch, text, at) -> np.ndarray:
