@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ from placelake.session import run_folder
 END_ID = 1
 # Documents of one block together have about this many tokens.
 BLOCK_TOKENS = 1 << 20
-MEMO_WORDS = 300_000
+MEMO_WORDS = 600_000
+# Marks that may end a word; the tokenizer parts them from its letters.
+MARKS = "!#$%&*+,-./:;=?@"
 # Texts encoded together.
-ROWS = 500
+ROWS = 2000
 
 # Bytes of the four ids that a control byte describes, two bits for each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -85,15 +88,15 @@ class WordIds(dict):
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._stops = {stop: self._encoded(stop) for stop in ",."}
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
-        if ids is None and word[-1:] in self._stops and word[:-1].isalpha():
-            return self[word[:-1]] + self._stops[word[-1]]
+        letters = word.rstrip(MARKS)
+        if ids is None and letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
         if ids is None:
             lower = word.lower() if word.isascii() and word.isalpha() else word
             ids = self[lower] if lower != word else self._encoded(word)
@@ -101,14 +104,15 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words of letters in one go; each ends with a token that only ends words."""
-        bases = {w[:-1] if w[-1:] in self._stops else w for w in words}
-        bases = {w.lower() if w.isascii() else w for w in bases if len(w) <= 64 and w.isalpha()}
-        new = [w for w in bases if w not in self and w not in self._old]
-        if len(self) + len(new) > MEMO_WORDS:
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words of letters in one go; each ends with a token that only ends words."""
+        unknown = [w for w in words if len(w) <= 64 and w not in self and w not in self._old]
+        if len(self) + len(unknown) > MEMO_WORDS:
             self._old = dict(self)
             self.clear()
+        bases = {w.rstrip(MARKS) for w in unknown}
+        bases = {w.lower() if w.isascii() else w for w in bases if w.isalpha()}
+        new = [w for w in bases if w not in self and w not in self._old]
         ids = np.frombuffer(self._encoded(" ".join(new)), "<u4")
         ends = np.flatnonzero(self._ends[ids]) + 1
         if len(ends) == len(new):
@@ -117,12 +121,21 @@ class WordIds(dict):
                 self[word] = data[begin:end]
                 begin = end
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each whole text's ids, then the end id, as little-endian 32-bit integers."""
-        words = [t.replace("\n", " ").split(" ") if t else () for t in texts]
-        self._learn(set().union(*words).difference(("",)))
-        end = END_ID.to_bytes(4, "little")
-        return [b"".join(map(self.__getitem__, w)) + end for w in words]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts in a row, the end id after each, and where each text begins and the last ends.
+
+        Only distinct words are looked up; Arrow lays their ids out in the order of the texts.
+        """
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        laid = pa.array([self[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        _, places, data = laid.buffers()
+        places = np.frombuffer(places, np.int64, len(laid) + 1) // 4
+        bounds = places[words.offsets.to_numpy()]
+        ids = np.frombuffer(data or b"", "<u4", places[-1])
+        return np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=2)
@@ -148,8 +161,7 @@ def rank_ids(docs: DataFrame, definition: str) -> np.ndarray:
         words, counts = words_of(definition), np.zeros(size, np.int64)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                ids = b"".join(words.encode(batch.column(0).slice(at, ROWS).to_pylist()))
-                counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
+                counts += np.bincount(words.encode(batch.column(0).slice(at, ROWS))[0], minlength=size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
@@ -184,9 +196,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
-                for doc, ids in zip(rows.column(0).to_pylist(), words.encode(rows.column(1).to_pylist())):
-                    held.append((doc, len(ids) // 4, pack(rank_of[np.frombuffer(ids, "<u4")])))
-                    total += len(ids) // 4
+                ids, bounds = words.encode(rows.column(1))
+                ranks, bounds = rank_of[ids], bounds.tolist()
+                for doc, begin, end in zip(rows.column(0).to_pylist(), bounds, bounds[1:]):
+                    held.append((doc, end - begin, pack(ranks[begin:end])))
+                    total += end - begin
                     if total >= BLOCK_TOKENS:
                         yield block()
                         before, total, held = before + total, 0, []
