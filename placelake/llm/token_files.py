@@ -150,22 +150,45 @@ def tokenizer_at(path: str | None = None) -> str:
         return file.read()
 
 
-def rank_ids(docs: DataFrame, definition: str) -> np.ndarray:
+def id_type(definition: str) -> np.dtype:
+    """The smallest unsigned integer that holds every id of the tokenizer."""
+    return np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
+
+
+def encoded_texts(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id`` and the ids of each whole text with its end id, as plain integers of :func:`id_type`."""
+    kind = id_type(definition)
+
+    def encode(batches):
+        words = words_of(definition)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                rows = batch.slice(at, ROWS)
+                ids, bounds = words.encode(rows.column(1))
+                places = pa.py_buffer((bounds * kind.itemsize).astype(np.int32))
+                data = pa.Array.from_buffers(pa.binary(), len(rows), [None, places, pa.py_buffer(ids.astype(kind))])
+                yield pa.RecordBatch.from_arrays([rows.column(0), data], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        encode, "doc_id bigint, ids binary")
+
+
+def rank_ids(encoded: DataFrame, definition: str) -> np.ndarray:
     """Ids ordered by how often all texts use them, ties by id.
 
     The order has one entry per vocabulary id, whatever the corpus size.
     """
-    size = Tokenizer.from_str(definition).get_vocab_size()
+    size, kind = Tokenizer.from_str(definition).get_vocab_size(), id_type(definition)
 
     def count(batches):
-        words, counts = words_of(definition), np.zeros(size, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                counts += np.bincount(words.encode(batch.column(0).slice(at, ROWS))[0], minlength=size)
+            ids = b"".join(batch.column(0).to_pylist())
+            counts += np.bincount(np.frombuffer(ids, kind), minlength=size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    totals = (docs.select("text").mapInArrow(count, "id bigint, n bigint")
+    totals = (encoded.select("ids").mapInArrow(count, "id bigint, n bigint")
               .groupBy("id").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(size, np.int64)
     for row in totals:
@@ -176,15 +199,18 @@ def rank_ids(docs: DataFrame, definition: str) -> np.ndarray:
 def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     """Write all documents to ``path`` in ascending ``doc_id`` order.
 
-    NULL text has only the end id. Rows without an id come first, and repeated
-    ids stand side by side.
+    Texts are encoded once, into ``ids`` under ``path``; the ids are then counted
+    and renamed. NULL text has only the end id. Rows without an id come first,
+    and repeated ids stand side by side.
     """
-    order = rank_ids(docs, definition)
+    encoded_texts(docs, definition).write.option("compression", "zstd").parquet(f"{path}/ids")
+    encoded = docs.sparkSession.read.parquet(f"{path}/ids")
+    order, kind = rank_ids(encoded, definition), id_type(definition)
     rank_of = np.empty(len(order), np.uint32)
     rank_of[order] = np.arange(len(order), dtype=np.uint32)
 
     def blocks(batches):
-        words, part, before, total, held = words_of(definition), TaskContext.get().partitionId(), 0, 0, []
+        part, before, total, held = TaskContext.get().partitionId(), 0, 0, []
 
         def block():
             docs, counts, coded = zip(*held)
@@ -194,22 +220,17 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
                   "controls": b"".join(controls), "data": b"".join(data)}], schema=BLOCK_ARROW)
 
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                rows = batch.slice(at, ROWS)
-                ids, bounds = words.encode(rows.column(1))
-                ranks, bounds = rank_of[ids], bounds.tolist()
-                for doc, begin, end in zip(rows.column(0).to_pylist(), bounds, bounds[1:]):
-                    held.append((doc, end - begin, pack(ranks[begin:end])))
-                    total += end - begin
-                    if total >= BLOCK_TOKENS:
-                        yield block()
-                        before, total, held = before + total, 0, []
+            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ranks = rank_of[np.frombuffer(ids.as_buffer(), kind)]
+                held.append((doc, len(ranks), pack(ranks)))
+                total += len(ranks)
+                if total >= BLOCK_TOKENS:
+                    yield block()
+                    before, total, held = before + total, 0, []
         if held:
             yield block()
 
-    # texts are dealt out before they are encoded: finding the ranges then reads ids alone
-    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
     ranks = docs.sparkSession.createDataFrame([(order.astype("<u4").tobytes(),)], "ids binary")
     ranks.coalesce(1).write.parquet(f"{path}/ranks")
