@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -11,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from placelake.operators.relational import first_per_key
-from placelake.sinks.files import write_state
-from placelake.sources.files import latest_state_path
 
 
 def content_key(*cols) -> F.Column:
-    """A key over the content, so edited text is transformed again."""
-    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in cols]), 256)
+    """A key over the content, so edited text is transformed again; NULL differs from empty text."""
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
 def pass_through(mapping: dict):
@@ -32,19 +31,20 @@ def pass_through(mapping: dict):
 
 def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, transform,
                          cache_root: str) -> DataFrame:
-    """Run ``transform`` on rows whose key is not cached, cache the results, and
-    return the cache (key plus ``outputs``) covering every key of ``rows``.
+    """Run ``transform`` on rows whose key is not cached, add the results to the
+    cache, and return the cache (key plus ``outputs``).
 
     ``transform`` maps a pandas frame of ``key`` and ``fields`` to one of
-    ``key`` and ``outputs``; it runs once per new key, in Arrow batches on the
-    executors. The new cache is written as a new version before it is read,
-    so a second action never calls the transform again.
+    ``key`` and ``outputs``, where each output comes from the field at its place;
+    it runs once per new key, in Arrow batches on the executors. A NULL output of
+    a field that has a value is a failure: it isn't cached, so the next run tries
+    the key again. Results are appended and then read from the cache, so a second
+    action never calls the transform again.
     """
     out_schema = StructType([StructField(key, StringType())] +
                             [StructField(o, StringType()) for o in outputs])
-    old_path = latest_state_path(spark, cache_root)
-    cache = (spark.read.schema(out_schema).parquet(old_path) if old_path
-             else spark.createDataFrame([], out_schema))
+    spark.createDataFrame([], out_schema).write.mode("ignore").parquet(cache_root)
+    cache = spark.read.schema(out_schema).parquet(cache_root)
     # A key seen with several texts is transformed once, on its smallest text.
     keyed = rows.select(F.col(key).cast("string").alias(key), *fields)
     todo = (first_per_key(keyed, [key], [F.col(f).asc_nulls_last() for f in fields])
@@ -53,11 +53,13 @@ def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, tran
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                yield transform(pdf)[out_schema.fieldNames()]
+                done = transform(pdf)[out_schema.fieldNames()]
+                given = pdf.set_index(key).loc[done[key]]
+                failed = [done[o].isna().to_numpy() & given[f].notna().to_numpy() for f, o in zip(fields, outputs)]
+                yield done[~np.any(failed, axis=0)]
 
-    fresh = todo.mapInPandas(run, out_schema)
-    path = write_state(cache.unionByName(fresh), cache_root)
-    return spark.read.schema(out_schema).parquet(path)
+    todo.mapInPandas(run, out_schema).write.mode("append").parquet(cache_root)
+    return spark.read.schema(out_schema).parquet(cache_root)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

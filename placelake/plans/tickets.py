@@ -280,20 +280,22 @@ TRANSLATED_FIELDS = {"plan_name_es": "plan_name_en", "description": "description
 
 def ticket_translations(catalog: DataFrame, published: DataFrame, cache_root: str,
                         translate=None) -> DataFrame:
-    """English name and description per ticketed event, translating only uncached ids.
+    """English name and description per ticketed event, translating only uncached texts.
 
-    ``translate`` maps a pandas frame (event_id, plan_name_es, description) to
-    (event_id, plan_name_en, description_en); without one, text passes through.
+    The cache is keyed by content: edited text is translated again, and an event
+    with several texts gives one row for each. ``translate`` maps a pandas frame
+    (content, plan_name_es, description) to (content, plan_name_en,
+    description_en); without one, text passes through. A failed translation
+    gives NULLs and is tried again in the next run.
     """
-    from placelake.operators.incremental import enrich_incrementally, pass_through
-    spark = catalog.sparkSession
-    rows = city_match(catalog, published).select("event_id", *TRANSLATED_FIELDS)
-    cache = enrich_incrementally(spark, rows, "event_id", list(TRANSLATED_FIELDS),
+    from placelake.operators.incremental import content_key, enrich_incrementally, pass_through
+    rows = (city_match(catalog, published).select("event_id", *TRANSLATED_FIELDS).distinct()
+            .withColumn("content", content_key(*TRANSLATED_FIELDS)))
+    cache = enrich_incrementally(catalog.sparkSession, rows, "content", list(TRANSLATED_FIELDS),
                                  list(TRANSLATED_FIELDS.values()),
                                  translate or pass_through(TRANSLATED_FIELDS), cache_root)
-    ids = rows.select(F.col("event_id").cast("string").alias("event_id")).distinct()
-    return ids.join(cache, "event_id", "left").select(
-        F.concat(F.lit("f"), F.col("event_id")).alias("event_id"), *TRANSLATED_FIELDS.values())
+    return rows.join(cache, "content", "left").select(
+        F.concat(F.lit("f"), F.col("event_id").cast("string")).alias("event_id"), *TRANSLATED_FIELDS.values())
 
 
 def ticket_translations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,11 @@ from placelake.functions.geo import parse_point
 from placelake.functions.parse import parse_number
 from placelake.operators import extract
 from placelake.operators.html import extract_html_rows
+from placelake.plans import tickets
 from placelake.plans.pages import NAV_STEPS
 from placelake.sources.files import parse_json_lines
 from placelake.streaming import feeds
+from placelake.tables import read_table
 
 
 def test_numbers_are_numbers_only(spark):
@@ -47,3 +49,23 @@ def test_streams_read_tables_of_part_files(spark, data_dir, scratch):
         parts, whole = job(spark, scratch), job(spark, root)
         assert parts.count() == whole.count() > 0
         assert parts.exceptAll(whole).isEmpty()
+
+
+def test_translations_are_cached_by_content_and_failures_tried_again(spark, data_dir, scratch):
+    inputs = [read_table(spark, f"{data_dir}/odd", t) for t in ("ticket_catalog", "published_cities")]
+    calls = spark.sparkContext.accumulator(0)
+
+    def translate(result):
+        def run(pdf):
+            calls.add(len(pdf))
+            return pdf[["content"]].assign(plan_name_en=result, description_en=result)
+        return run
+
+    failed = tickets.ticket_translations(*inputs, f"{scratch}/cache", translate(None))
+    assert failed.where("plan_name_en is not null").isEmpty()
+    tried = calls.value
+    done = tickets.ticket_translations(*inputs, f"{scratch}/cache", translate("made up")).collect()
+    assert calls.value > tried > 0 and all(r["plan_name_en"] == "made up" for r in done)
+    before = calls.value
+    again = tickets.ticket_translations(*inputs, f"{scratch}/cache", translate("other")).collect()
+    assert calls.value == before and sorted(again) == sorted(done)
