@@ -54,3 +54,21 @@ def test_odd_rows(spark):
         rows = docs.select("doc_id", toxicity.toxicity("text", index).alias("t")).collect()
         assert len(rows) == 63 and all(0 <= r["t"]["score"] <= 1 for r in rows)
         assert all(not r["t"]["evidence"] for r in rows if r["doc_id"] in (60, 61))
+
+
+def test_whole_and_rare_terms_count(spark):
+    """Made-up texts: a rare insult, words that begin alike, and text without spaces."""
+    names = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    calm = [f"a calm walk by the river is worth it says {name}" for name in names]
+    foul = [f"a worthless person by the door says {name}" for name in names[4:]]
+    foul += [f"only a blatherskite by the gate says {name}" for name in names[:4]]
+    calm += [f"今天天气很好我们去公园{c}" for c in "山水花鸟"]
+    foul += [f"今天天气很好你是笨蛋{c}" for c in "山水花鸟"]
+    labels = [(i, int(i >= len(calm))) for i in range(len(calm) + len(foul))]
+    asked = {"they met a blatherskite by the sea": True, "the worth of it": False, "worthless": True,
+             "今天天气很好他是笨蛋": True, "今天天气很好去公园": False}
+    rows = list(enumerate(calm + foul + list(asked)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scored = docs.where(docs.doc_id >= len(labels)).select("text", toxicity.toxicity("text", index)["score"].alias("score"))
+    assert {r["text"]: r["score"] >= toxicity.THRESHOLD for r in scored.collect()} == asked
