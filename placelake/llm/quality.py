@@ -21,9 +21,8 @@ from placelake.llm.words import IS_WORD, hash_words, runs_of
 LEAST_WORDS = 50
 # Largest sum of both distances for a kept document.
 FARTHEST = 0.6
-# Common words per language, and the languages with most words that have a reference.
+# Common words per language.
 COMMON = 50
-LANGUAGES = 64
 REPEAT = 8
 ROWS = 500
 
@@ -89,8 +88,7 @@ def references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.nd
             spaces = classes.get(3, 1)
             counts = np.array([words[h] for h in hashes.tolist()] + [max(spaces - sum(words.values()), 1)], float)
             out[lang] = np.array([classes.get(i, 0) for i in range(7)], float), hashes, counts
-    largest = sorted(out, key=lambda x: (-out[x][0].sum(), x))[:LANGUAGES]
-    return {lang: out[lang] for lang in largest}
+    return dict(sorted(out.items()))
 
 
 def _repeated_words(windows: np.ndarray) -> int:

@@ -71,3 +71,15 @@ def test_foreign_text_is_less_likely(spark, small):
     assert sum(lower) > 0.9 * len(lower)
     assert score[10**6]["log_likelihood"] == 0 and score[10**6]["perplexity"] is None
     assert likelihood.scored(docs.limit(0), *likelihood.fit(docs.limit(0))).count() == 0
+
+
+def _made_up(words, seed, size=80):
+    return " ".join(random.Random(seed).choices(words, k=size))
+
+
+def test_every_language_has_a_reference(spark):
+    """Seventy made-up languages, each with its own words."""
+    words = [[f"{a}{b}{c}" for c in "abcdefghijklmnopqrst"] for a in "abcdefg" for b in "klmnopqrst"]
+    rows = [(i, _made_up(own, i, 80 + i), f"l{i}") for i, own in enumerate(words)]
+    judged = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == 70 and all(r["kept"] for r in judged)
