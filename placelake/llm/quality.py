@@ -136,11 +136,13 @@ def measured(docs: DataFrame, known: dict) -> DataFrame:
         classes, owner = bytes_ @ CLASSES, np.repeat(np.arange(len(strings)), size)
         by_class, by_word = np.full((2, len(strings)), np.inf)
         for reference, hashes, shares in known.values():
-            by_class = np.minimum(by_class, distances(classes, reference))
+            of_class = distances(classes, reference)
             place = np.minimum(np.searchsorted(hashes, low.view(np.int64)), len(hashes) - 1)
             place = np.where(hashes[place] == low.view(np.int64), place, len(hashes))
             counts = np.bincount(owner * len(shares) + place, minlength=len(strings) * len(shares))
-            by_word = np.minimum(by_word, distances(counts.reshape(-1, len(shares)), shares))
+            of_word = distances(counts.reshape(-1, len(shares)), shares)
+            closer = of_class + of_word < by_class + by_word
+            by_class, by_word = np.where(closer, of_class, by_class), np.where(closer, of_word, by_word)
         short = (size < LEAST_WORDS) | np.isinf(by_class)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(size), pa.array(bytes_[:, IS_WORD & ~_TAIL].sum(axis=1)),

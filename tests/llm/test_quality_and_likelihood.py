@@ -83,3 +83,13 @@ def test_every_language_has_a_reference(spark):
     rows = [(i, _made_up(own, i, 80 + i), f"l{i}") for i, own in enumerate(words)]
     judged = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert len(judged) == 70 and all(r["kept"] for r in judged)
+
+
+def test_both_distances_are_from_one_language(spark):
+    """Made-up text with the words of one language and the capitals of another."""
+    small, large = ([f"{a}{b}x" for a in part for b in "abcde"] for part in ("abcd", "KLMN"))
+    large = [w.upper() for w in large]
+    rows = [(i, _made_up(small, i), "s") for i in range(50)] + [(100 + i, _made_up(large, i), "l") for i in range(50)]
+    rows += [(999, _made_up(small, 999).upper(), "s")]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept.pop(999) and all(kept.values())
