@@ -2,19 +2,23 @@
 
 A reply repeats the message it answers behind ``>`` marks, with that message's
 own quotes one level deeper. Each level's text is normalised and hashed. What a
-reply quotes, level by level, is then the answered message's own levels, and an
-equality join finds it. Following the answers back gives the conversation.
+reply quotes, level by level, is then how the answered message's own levels
+begin. Of equal messages the latest one before the reply is the answered one.
+Following the answers back gives the conversation.
 
 Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelake.operators.relational import materialize
 
+# Spans of ids in which equal messages are looked through separately.
+SPANS = 64
+
 _MARKS = r"^[ \t]*>[> \t]*"
 
 
@@ -38,21 +42,40 @@ def quote_levels(messages: DataFrame) -> DataFrame:
                         F.transform(F.sequence(F.lit(0), deepest), lambda k: _digest(F.col("lines"), k)).alias("levels"))
 
 
+def _beginnings(levels: Column) -> Column:
+    """``depth, key`` of the first level, the first two and so on, and last of all levels as a whole."""
+    size = F.size(levels)
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda k: F.struct(
+        k.alias("depth"), F.xxhash64(F.slice(levels, 1, k)).alias("key")))
+    whole = F.struct((size + 1).alias("depth"), F.xxhash64(F.lit("whole"), levels).alias("key"))
+    return F.when(size > 0, F.concat(parts, F.array(whole)))
+
+
 def answered(levels: DataFrame) -> DataFrame:
     """``message_id, reply_to``: the earlier message whose text and quotes each message quotes.
 
-    Where replies shorten older quotes, the first quoted level decides alone.
-    Of messages with equal text the smallest id stands for all, so a text that
-    very many messages share is one row of the join.
+    The message that agrees on most quoted levels counts, first of all one that
+    has no others; of several, the latest before the reply. Where replies
+    shorten older quotes, the levels above decide. Ids are searched in spans,
+    whose latest messages are then carried on, so a text that very many
+    messages share is spread over tasks.
     """
-    written = levels.where("own != ''")
-    whole = written.groupBy(F.array_join("levels", "").alias("quoted")).agg(F.min("message_id").alias("by_all"))
-    first = written.groupBy(F.col("levels")[0].alias("top")).agg(F.min("message_id").alias("by_first"))
-    quotes = levels.select("message_id", F.array_join(F.slice("levels", 2, F.greatest(F.size("levels") - 1, F.lit(0))), "")
-                           .alias("quoted"), F.get("levels", F.lit(1)).alias("top"))
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_all", "by_first")]
-    return quotes.join(whole, "quoted", "left").join(first, "top", "left").select(
-        "message_id", F.coalesce(*earlier).alias("reply_to"))
+    borders = levels.approxQuantile("message_id", [i / SPANS for i in range(1, SPANS)], 0.001)
+    span = F.size(F.filter(F.array(*[F.lit(int(b)) for b in sorted(set(borders))]).cast("array<bigint>"),
+                           lambda b: b <= F.col("message_id")))
+    quoted = F.slice("levels", 2, F.greatest(F.size("levels") - 1, F.lit(0)))
+    texts = levels.where("own != ''").select("message_id", F.lit(True).alias("written"), _beginnings(F.col("levels")).alias("k"))
+    quotes = levels.select("message_id", F.lit(False).alias("written"), _beginnings(quoted).alias("k"))
+    keys = texts.union(quotes).withColumn("span", span).select("message_id", "written", "span", F.inline("k"))
+    text_id = F.when(F.col("written"), F.col("message_id"))
+    within = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    spans = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    keys = materialize(keys.withColumn("here", F.max(text_id).over(within)))
+    before = keys.groupBy("key", "span").agg(F.max(text_id).alias("latest")).withColumn("before", F.max("latest").over(spans))
+    found = (keys.where("NOT written").join(before.where("before IS NOT NULL"), ["key", "span"], "left")
+             .withColumn("reply_to", F.coalesce("here", "before")).where("reply_to IS NOT NULL")
+             .groupBy("message_id").agg(F.max(F.struct("depth", "reply_to"))["reply_to"].alias("reply_to")))
+    return levels.select("message_id").distinct().join(found, "message_id", "left")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -65,7 +88,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.where("message_id IS NOT NULL").select("message_id", "author", "text").distinct()
     levels = materialize(quote_levels(messages))
-    links = materialize(answered(levels).groupBy("message_id").agg(F.min("reply_to").alias("reply_to")))
+    links = materialize(answered(levels))
     # each step follows the answers twice as far back
     paths = links.select("message_id", F.coalesce("reply_to", "message_id").alias("top"),
                          F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth"))

@@ -30,3 +30,16 @@ def test_long_threads(spark):
     mail = [(i, "x", f"> message {i - 1}\nmessage {i}") for i in range(1, 41)]
     rows = conversations(spark.createDataFrame(mail, "message_id long, author string, text string")).collect()
     assert {(r["conversation_id"], r["message_id"], r["depth"]) for r in rows} == {(1, i, i - 1) for i in range(1, 41)}
+
+
+def test_equal_messages_are_told_apart(spark):
+    """Made-up mail: many conversations open alike, and some differ only in an older quote."""
+    mail = []
+    for i in range(0, 3000, 10):
+        mail += [(i, "Hi"), (i + 1, "> Hi\nHello"), (i + 2, f"> > Hi\n> Hello\nNews {i}"),
+                 (i + 3, f"> > Hello\n> News {i}\nThanks")]
+    # replies to the thanks come after all others
+    mail += [(10_000 + i, f"> > News {i}\n> Thanks\nBye") for i in range(0, 3000, 10)]
+    rows = conversations(spark.createDataFrame([(i, "x", t) for i, t in mail], "message_id long, author string, text string"))
+    expected = {i: None if i % 10 == 0 else i - 1 for i, _ in mail if i < 10_000}
+    assert {r["message_id"]: r["reply_to"] for r in rows.collect()} == expected | {10_000 + i: i + 3 for i in range(0, 3000, 10)}
