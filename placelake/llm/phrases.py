@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from placelake.llm import corpus_table
 from placelake.llm.words import hash_words, mixed
 from placelake.operators.relational import materialize
+from placelake.session import run_folder
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -239,7 +240,9 @@ def _marks(pairs: DataFrame) -> np.ndarray:
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, f`` of one to four words with at least ``least`` occurrences, and all words as phrase ''."""
-    parsed = materialize(chunks(docs))
+    path = run_folder(docs.sparkSession, "phrases")
+    chunks(docs).write.option("compression", "zstd").parquet(path)
+    parsed = docs.sparkSession.read.parquet(path)
     short = materialize(_counted(parsed, (0, 1, 2)).where((F.col("f") >= least) | (F.col("phrase") == "")))
     pairs = short.where(F.col("phrase").contains(" "))
     long = _counted(parsed, tuple(range(3, MOST_WORDS + 1)), _marks(pairs)).where(F.col("f") >= least)
