@@ -33,26 +33,26 @@ def _cells(df: DataFrame, lat: str, lon: str, side: float) -> DataFrame:
 def within_radius(points: DataFrame, anchors: DataFrame, km: float,
                   point_id: str = "geonameid", anchor_id: str = "anchor_id",
                   lat: str = "latitude", lon: str = "longitude",
-                  radius: float = EARTH_RADIUS_KM) -> DataFrame:
+                  radius: float = EARTH_RADIUS_KM, same: list[str] = ()) -> DataFrame:
     """Pairs ``(anchor_id, point_id, distance_km)`` strictly closer than ``km``.
 
     ``anchors`` carries ``anchor_id`` and coordinates under the same names as
     ``points``. NULL coordinates never match; an anchor that is also a point
-    matches itself at distance 0.
+    matches itself at distance 0. Both sides must agree on the columns ``same``.
     """
     # Chord of the radius, widened a little so rounding never splits a pair.
     side = 2.0 * math.sin(min(km / (2.0 * radius), math.pi / 2)) * (1.0 + 1e-9)
-    pts = _cells(points.select(point_id, lat, lon), lat, lon, side)
+    pts = _cells(points.select(point_id, lat, lon, *same), lat, lon, side)
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
                         for a, b, c in _OFFSETS])
     anc = (_cells(anchors.select(F.col(anchor_id), F.col(lat).alias("_alat"),
-                                 F.col(lon).alias("_alon")), "_alat", "_alon", side)
+                                 F.col(lon).alias("_alon"), *same), "_alat", "_alon", side)
            .withColumn("_o", F.explode(offsets))
-           .select(anchor_id, "_alat", "_alon",
+           .select(anchor_id, "_alat", "_alon", *same,
                    (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
                    (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
                    (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
-    pairs = pts.join(anc, ["_cx", "_cy", "_cz"], "inner")
+    pairs = pts.join(anc, ["_cx", "_cy", "_cz", *same], "inner")
     dist = haversine_km(F.col("_alon"), F.col("_alat"), F.col(lon), F.col(lat), radius)
     return (pairs.withColumn("distance_km", dist)
             .where(F.col("distance_km") < F.lit(km))
