@@ -68,17 +68,18 @@ def item_catalog(options: DataFrame) -> DataFrame:
                           subs.alias("subcategories"))
 
 
-def indicator_table(rows: DataFrame, exclude=("euro", "micronesia")) -> DataFrame:
-    """Scraped indicator rows: country (link text preferred), last, previous, reference, unit."""
-    body = rows.where(F.size("cells") > 0)
-    country = trim_unicode(F.coalesce(F.get(F.col("cell_links"), 0), _cell(0)))
-    out = body.select(country.alias("country_name"), *[trim_unicode(_cell(i)).alias(n) for i, n in
-                                                        enumerate(["last", "previous", "reference", "unit"], 1)])
-    drop = None
+def indicator_table(rows: DataFrame, exclude=("euro", "micronesia"), keep: list[str] = ()) -> DataFrame:
+    """Scraped indicator rows: country, last, previous, reference, unit, and the columns ``keep``.
+
+    A cell's text is that of its first link, if it has one. Names that contain an
+    excluded word in any case are left out.
+    """
+    names = ["country_name", "last", "previous", "reference", "unit"]
+    out = rows.where(F.size("cells") > 0).select(
+        *[trim_unicode(F.coalesce(F.get("cell_links", F.lit(i)), _cell(i))).alias(n) for i, n in enumerate(names)], *keep)
     for word in exclude:
-        cond = F.lower(F.col("country_name")).contains(word)
-        drop = cond if drop is None else drop | cond
-    return out.where(~F.coalesce(drop, F.lit(False)))
+        out = out.where(~F.coalesce(F.lower("country_name").contains(word), F.lit(False)))
+    return out
 
 
 NO_DATA = "No data found"

@@ -136,19 +136,22 @@ def _hit_rows(page_id, html, steps):
                [c.text() for c in cells], links)
 
 
-def extract_html_rows(pages: DataFrame, steps, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+def extract_html_rows(pages: DataFrame, steps, id_col: str = "page_id", html_col: str = "html",
+                      keep: list[str] = ()) -> DataFrame:
     """One row per selected element: position, text, attributes, cell texts and
-    the first link text of each cell (NULL where a cell has no link)."""
-    steps = [tuple(s) for s in steps]
+    the first link text of each cell (NULL where a cell has no link), with the
+    page's columns ``keep``."""
+    steps, keep = [tuple(s) for s in steps], list(keep)
+    schema = StructType(HIT_SCHEMA.fields + [pages.schema[c] for c in keep])
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for pid, html in zip(pdf[id_col].astype(str), pdf[html_col]):
-                rows.extend(_hit_rows(pid, html, steps))
-            yield pd.DataFrame(rows, columns=HIT_SCHEMA.fieldNames())
+            for pid, html, *kept in zip(pdf[id_col].astype(str), pdf[html_col], *[pdf[c] for c in keep]):
+                rows.extend((*hit, *kept) for hit in _hit_rows(pid, html, steps))
+            yield pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return pages.select(id_col, html_col).mapInPandas(run, HIT_SCHEMA)
+    return pages.select(id_col, html_col, *keep).mapInPandas(run, schema)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

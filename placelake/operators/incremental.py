@@ -29,17 +29,34 @@ def pass_through(mapping: dict):
     return run
 
 
+def transformed(todo: DataFrame, key: str, fields, outputs, transform) -> DataFrame:
+    """``key`` and ``outputs`` of the rows on which ``transform`` succeeds.
+
+    ``transform`` maps a pandas frame of ``key`` and ``fields`` to one of ``key``
+    and ``outputs``, in Arrow batches on the executors; each output comes from the
+    field at its place. A NULL output of a field that has a value is a failure.
+    """
+    schema = StructType([todo.schema[key]] + [StructField(o, StringType()) for o in outputs])
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                done = transform(pdf)[schema.fieldNames()]
+                given = pdf.set_index(key).loc[done[key]]
+                failed = [done[o].isna().to_numpy() & given[f].notna().to_numpy() for f, o in zip(fields, outputs)]
+                yield done[~np.any(failed, axis=0)]
+
+    return todo.select(key, *fields).mapInPandas(run, schema)
+
+
 def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, transform,
                          cache_root: str) -> DataFrame:
     """Run ``transform`` on rows whose key is not cached, add the results to the
     cache, and return the cache (key plus ``outputs``).
 
-    ``transform`` maps a pandas frame of ``key`` and ``fields`` to one of
-    ``key`` and ``outputs``, where each output comes from the field at its place;
-    it runs once per new key, in Arrow batches on the executors. A NULL output of
-    a field that has a value is a failure: it isn't cached, so the next run tries
-    the key again. Results are appended and then read from the cache, so a second
-    action never calls the transform again.
+    See :func:`transformed`. Failures aren't cached, so the next run tries them
+    again. Results are appended and then read from the cache, so a second action
+    never calls the transform again.
     """
     out_schema = StructType([StructField(key, StringType())] +
                             [StructField(o, StringType()) for o in outputs])
@@ -49,16 +66,7 @@ def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, tran
     keyed = rows.select(F.col(key).cast("string").alias(key), *fields)
     todo = (first_per_key(keyed, [key], [F.col(f).asc_nulls_last() for f in fields])
             .join(cache.select(key), key, "left_anti"))
-
-    def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                done = transform(pdf)[out_schema.fieldNames()]
-                given = pdf.set_index(key).loc[done[key]]
-                failed = [done[o].isna().to_numpy() & given[f].notna().to_numpy() for f, o in zip(fields, outputs)]
-                yield done[~np.any(failed, axis=0)]
-
-    todo.mapInPandas(run, out_schema).write.mode("append").parquet(cache_root)
+    transformed(todo, key, fields, outputs, transform).write.mode("append").parquet(cache_root)
     return spark.read.schema(out_schema).parquet(cache_root)
 
 

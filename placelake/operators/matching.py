@@ -106,3 +106,22 @@ def resolve_country(df: DataFrame, countries: DataFrame, name_col: str = "countr
            .join(by_alpha2, F.upper(F.col(name_col)) == F.col("_k"), "left").drop("_k"))
     return out.withColumn(out_col, F.coalesce(F.upper(F.col(code_col)), F.col("_by_name"),
                                               F.col("_by_alpha2"))).drop("_by_name", "_by_alpha2")
+
+
+def with_country_code(df: DataFrame, countries: DataFrame, overrides: dict[str, str], name_col: str = "country_name",
+                      out_col: str = "country_code") -> DataFrame:
+    """Alpha-3 code of each name: a country's name, else its alpha-2, else its alpha-3 code, in any case.
+
+    Of several countries the smallest geonameid counts. Names that match none are
+    looked up in ``overrides`` by their exact spelling; the rest get NULL.
+    """
+    keys = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lower(c).alias("key"))
+                     for rank, c in enumerate(["name", "country_2_code", "country_3_code"])])
+    known = (countries.select(F.explode(keys).alias("k"), "geonameid", "country_3_code")
+             .where("k.key IS NOT NULL AND country_3_code IS NOT NULL").groupBy(F.col("k.key").alias("_key"))
+             .agg(F.min(F.struct("k.rank", F.col("geonameid").isNull(), "geonameid", "country_3_code")).alias("_known")))
+    others = df.sparkSession.createDataFrame(list(overrides.items()), "_name string, _other string")
+    return (df.join(known, F.lower(name_col) == F.col("_key"), "left")
+            .join(others, F.col(name_col) == F.col("_name"), "left")
+            .withColumn(out_col, F.coalesce("_known.country_3_code", "_other"))
+            .drop("_key", "_known", "_name", "_other"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +44,12 @@ def date_blocks(start: Column, end: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_LEVELS)), blocks)))
 
 
-def per_day(ranges: DataFrame, keys: list[str], start: str, end: str, totals: dict[str, Column], day: str) -> DataFrame:
+def per_day(ranges: DataFrame, keys: list[str], start: str, end: str, totals: dict[str, Callable[[str], Column]],
+            day: str) -> DataFrame:
     """Aggregates of all ranges that cover a day, per key and day.
 
-    ``totals`` maps names to aggregates that can be summed up in steps, given as
-    functions of a column of the same name, such as ``F.sum`` or ``F.min``.
+    ``totals`` maps columns to functions that can aggregate them in steps, such
+    as ``F.sum`` and ``F.min``.
     Ranges are first summed up per block, and only then spread over the days.
     """
     blocks = (ranges.withColumn("_block", F.explode(date_blocks(F.col(start), F.col(end))))

@@ -18,6 +18,8 @@ from placelake.functions.clock import parse_date
 from placelake.functions.geo import parse_point
 from placelake.functions.text import (EMOJI_RUN, SECTION_HEADINGS, apply_aliases, break_sections,
                                       fold_ascii, trim_unicode)
+from placelake.operators.incremental import transformed
+from placelake.operators.relational import first_per_key, materialize
 from placelake.sinks.files import write_snapshot
 from placelake.sources.files import read_csv
 from placelake.tables import read_table
@@ -301,3 +303,61 @@ def ticket_translations(catalog: DataFrame, published: DataFrame, cache_root: st
 def ticket_translations_job(spark: SparkSession, root: str) -> DataFrame:
     from placelake.session import run_folder
     return ticket_translations(*_inputs(spark, root), cache_root=run_folder(spark, "translation_cache"))
+
+
+ENGLISH = ["plan_name_en", "description_en"]
+
+
+def bilingual_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each row of :func:`ticketed_events` with its stored English texts, and whether it has them.
+
+    ``stored`` has ``event_id`` (the catalog's), ``plan_name_en, description_en``.
+    A missing text is a failed attempt, unless the event has no description. Of
+    several translations the smallest counts.
+    """
+    texts = F.struct("plan_name_en", F.col("description_en").isNull().alias("short"), "description_en")
+    best = (stored.where(F.col("plan_name_en").isNotNull()).groupBy(F.concat(F.lit("f"), "event_id").alias("_event"))
+            .agg(F.min(texts).alias("_any"), F.min(F.when(F.col("description_en").isNotNull(), texts)).alias("_full")))
+    found = F.when(F.col("description_es").isNull(), F.col("_any")).otherwise(F.col("_full"))
+    return (events.join(best, F.col("event_id") == F.col("_event"), "left").withColumn("_found", found)
+            .select("event_id", "city_id", "plan_name_es", "description_es", *[f"_found.{c}" for c in ENGLISH],
+                    F.col("_found").isNotNull().alias("translated")))
+
+
+def translate_missing(events: DataFrame, store: str, translate) -> DataFrame:
+    """:func:`bilingual_events` after the events without a translation went through ``translate``.
+
+    ``store`` is a Parquet folder that outlives the run; it is made if there is
+    none. ``translate`` maps a pandas frame of ``event_id, plan_name_es,
+    description_es`` to ``event_id, plan_name_en, description_en``. Its results
+    are added to the store, but no failures, so those are tried again next time.
+    """
+    spark = events.sparkSession
+    schema = "event_id bigint, plan_name_en string, description_en string"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(store)
+    events = materialize(events)
+    missing = bilingual_events(events, spark.read.schema(schema).parquet(store)).where(~F.col("translated")).select(
+        F.substring("event_id", 2, 64).cast("bigint").alias("event_id"), "plan_name_es", "description_es")
+    # An event with several texts is sent once, with a description if it has one.
+    todo = first_per_key(missing, ["event_id"],
+                         [F.col("description_es").asc_nulls_last(), F.col("plan_name_es").asc_nulls_last()])
+    done = transformed(todo, "event_id", ["plan_name_es", "description_es"], ENGLISH, translate)
+    done.where(F.col("plan_name_en").isNotNull()).write.mode("append").parquet(store)
+    return bilingual_events(events, spark.read.schema(schema).parquet(store))
+
+
+def bilingual_events_job(spark: SparkSession, root: str) -> DataFrame:
+    return bilingual_events(ticketed_events(*_inputs(spark, root)), read_table(spark, root, "stored_translations"))
+
+
+BILINGUAL_EVENTS_SQL = f"""
+WITH events AS (SELECT row_number() OVER () AS row, * FROM ({TICKETED_EVENTS_SQL})),
+ranked AS (
+  SELECT e.*, s.plan_name_en, s.description_en,
+         row_number() OVER (PARTITION BY e.row ORDER BY s.plan_name_en NULLS LAST, s.description_en NULLS LAST) AS place
+  FROM events e LEFT JOIN stored_translations s
+    ON e.event_id = 'f' || s.event_id AND s.plan_name_en IS NOT NULL
+   AND (e.description_es IS NULL OR s.description_en IS NOT NULL))
+SELECT event_id, city_id, plan_name_es, description_es, plan_name_en, description_en,
+       plan_name_en IS NOT NULL AS translated
+FROM ranked WHERE place = 1"""
