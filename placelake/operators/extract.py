@@ -209,6 +209,28 @@ def conform_places(df: DataFrame, countries: DataFrame, keep=(), drop=(), code_c
     return flat.join(codes, "country_2_code", "left")
 
 
+COUNTRY_RECORD = ("code string, status string, geonameid bigint, name string, population bigint, area_size string, "
+                  "total_cities int, capital struct<name: string, geonameid: bigint>, currency struct<code: string>, "
+                  "timezone struct<code: string>, continent struct<name: string>, languages map<string, string>, "
+                  "territories map<string, string>")
+
+
+def country_details(payloads: DataFrame, text_col: str, countries: DataFrame) -> DataFrame:
+    """Flat details of each country record, with its languages and territories as maps.
+
+    The alpha-3 code is that of the country with the record's alpha-2 code; of
+    several the smallest geonameid counts.
+    """
+    records = payloads.select(F.from_json(F.col(text_col), COUNTRY_RECORD).alias("r")).select("r.*")
+    flat = flatten(records, keep=("languages", "territories")).drop("status").withColumnRenamed("code", "country_2_code")
+    codes = countries.groupBy("country_2_code").agg(
+        F.min(F.struct(F.col("geonameid").isNull(), "geonameid", "country_3_code")).alias("_first"))
+    return flat.join(codes, "country_2_code", "left").select(
+        "geonameid", "name", "population", "country_2_code", F.col("_first.country_3_code").alias("country_3_code"),
+        "capital_name", "capital_geonameid", "area_size", "languages", "territories", "total_cities", "currency_code",
+        "timezone_code", "continent_name")
+
+
 # Field names of the paged country list, and the rows it lacks.
 COUNTRY_LIST_RENAMES = {"code": "country_2_code", "name": "country_name",
                         "currencyCodes": "currency_codes", "wikiDataId": "wiki_data_id"}

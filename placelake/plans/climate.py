@@ -388,22 +388,3 @@ SELECT *, CASE WHEN has_daily AND has_hourly AND has_air THEN 'done'
                WHEN NOT has_daily AND NOT has_hourly AND NOT has_air THEN 'todo'
                ELSE 'partial' END AS status
 FROM flags"""
-
-
-# Hourly series as landed: one header CSV per city under a snapshot folder,
-# the city id given by the folder name.
-
-def hourly_landing_schema():
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
-    return StructType([StructField("timestamp", TimestampNTZType()), StructField("timezone", StringType()),
-                       StructField("cloud_cover_percent", DoubleType()),
-                       StructField("relativehumidity_2m_percent", DoubleType())])
-
-
-def read_hourly_landing(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """All ``{city_id}/hourly.csv`` files of a snapshot; a header that does not
-    match the declared columns fails the read."""
-    from placelake.sources.files import read_keyed_files
-    return read_keyed_files(spark, f"{snapshot_root.rstrip('/')}/*/hourly.csv",
-                            r"/([^/]+)/hourly\.csv$", "city_id", hourly_landing_schema(),
-                            key_type="bigint")
