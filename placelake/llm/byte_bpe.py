@@ -35,9 +35,10 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
           rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 _NEVER = 1 << 60
-# Remembered words and token pairs of one Python worker; full pair memos start anew.
-MEMO_WORDS = 300_000
-MEMO_PAIRS = 1_000_000
+# Remembered words of one Python worker, twice that many at most: about 60 MB.
+MEMO_WORDS = 150_000
+# Places for remembered token pairs, 8 bytes each; a new pair replaces the one in its place.
+MEMO_PAIRS = 1_000_003
 
 
 class BytePairs:
@@ -69,7 +70,6 @@ class BytePairs:
         """
         self.parts = {}  # token -> (left, right); single bytes have none
         self.joined = {}  # (left, right) -> token
-        self._apart = {}
         self.shorter = [-1] * len(self.tokens)
         automaton = ahocorasick.Automaton()
         reachable = set()
@@ -88,7 +88,7 @@ class BytePairs:
             automaton.add_word(token, rank)
         automaton.make_automaton()
         self._automaton = automaton
-        self._apart = {}
+        self._apart = array("q", bytes(8 * MEMO_PAIRS))
         for rank in reachable:
             token = self.tokens[rank].decode("latin-1")
             for cut in range(len(token) - 1, 0, -1):
@@ -124,6 +124,7 @@ class BytePairs:
         if whole is not None:
             return [whole]
         lengths, shorter, apart = self.lengths, self.shorter, self._apart
+        width, places = len(lengths), len(apart)
         longest = [-1] * len(text)
         for end, token in self._automaton.iter(text):
             longest[end + 1 - lengths[token]] = token  # later matches are longer
@@ -134,12 +135,12 @@ class BytePairs:
             end = at + lengths[token]
             fits = not dead[end]
             if fits and out:
-                pair = (out[-1], token)
-                fits = apart.get(pair)
-                if fits is None:
-                    if len(apart) >= MEMO_PAIRS:
-                        apart.clear()
-                    fits = apart[pair] = self._stay_apart(*pair)
+                pair = 2 * (out[-1] * width + token) + 2  # the last bit has the answer
+                place = pair % places
+                fits = apart[place] - pair
+                if fits != 0 and fits != 1:
+                    fits = self._stay_apart(out[-1], token)
+                    apart[place] = pair + fits
             if fits:
                 out.append(token)
                 if end == size:
