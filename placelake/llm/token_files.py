@@ -94,25 +94,22 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
-        letters = word.rstrip(MARKS)
-        if ids is None and letters != word and letters.isalpha():
-            ids = self[letters] + self[word[len(letters):]]
         if ids is None:
-            lower = word.lower() if word.isascii() and word.isalpha() else word
-            ids = self[lower] if lower != word else self._encoded(word)
+            letters = word.rstrip(MARKS)
+            ids = (self[letters] + self[word[len(letters):]] if letters != word and letters.isalpha()
+                   else self._encoded(word))
         if len(word) <= 64:
             self[word] = ids
         return ids
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words of letters in one go; each ends with a token that only ends words."""
-        unknown = [w for w in words if len(w) <= 64 and w not in self and w not in self._old]
+        unknown = [w for w in words if w not in self and w not in self._old and len(w) <= 64]
         if len(self) + len(unknown) > MEMO_WORDS:
             self._old = dict(self)
             self.clear()
         bases = {w.rstrip(MARKS) for w in unknown}
-        bases = {w.lower() if w.isascii() else w for w in bases if w.isalpha()}
-        new = [w for w in bases if w not in self and w not in self._old]
+        new = [w for w in bases if w.isalpha() and w not in self and w not in self._old]
         ids = np.frombuffer(self._encoded(" ".join(new)), "<u4")
         ends = np.flatnonzero(self._ends[ids]) + 1
         if len(ends) == len(new):
@@ -125,8 +122,9 @@ class WordIds(dict):
         """Ids of whole texts in a row, the end id after each, and where each text begins and the last ends.
 
         Only distinct words are looked up; Arrow lays their ids out in the order of the texts.
+        The tokenizer ignores case, so A-Z are lowered first, which leaves fewer distinct words.
         """
-        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         self._learn(distinct)
