@@ -125,7 +125,8 @@ def judged_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rules = materialize(rules_of_hosts(pages.select("host").distinct(), rules))
     fitting = F.get(F.filter("rules", lambda r: F.col("path").startswith(r["start"])), F.lit(0))
-    ruled = pages.drop("html").join(rules, "host", "left").withColumn("fits", fitting).drop("rules")
+    # Saved, so that the join can split a host with very many pages before they are counted.
+    ruled = materialize(pages.drop("html").join(rules, "host", "left").withColumn("fits", fitting).drop("rules"))
 
     def half(verdict):
         return (2 * F.count_if(F.col("fits.verdict") == verdict) >= F.count("*")).cast("int")
