@@ -38,8 +38,9 @@ NO_LANGUAGE = "und"
 
 # One of so many places between words ends a chunk.
 CHUNK_WORDS = 32
-# Bytes of text that one step holds in arrays.
-STEP_BYTES = 8 << 20
+# Bytes of text that one step holds in arrays. Counting takes more, as phrases repeat within a step.
+PARSE_BYTES = 2 << 20
+COUNT_BYTES = 6 << 20
 MARK_BITS = 26
 
 # Text of a chunk: words with a space between, and a line feed as a word of its own between pieces.
@@ -78,7 +79,8 @@ def words_of(texts: list[bytes]) -> Words:
     hashes[kind == 0] = hash_words(tokens)[0]  # separators have no hash
     kinds = kind[codes]
     word = kinds == 0
-    return Words(tokens, hashes, codes[word], np.cumsum(kinds == 3)[word], np.cumsum(kinds >= 2)[word])
+    text, piece = (np.cumsum(mark, dtype=np.int32)[word] for mark in (kinds == 3, kinds >= 2))
+    return Words(tokens, hashes, codes[word], text, piece)
 
 
 def steps(batches, size: int):
@@ -102,7 +104,7 @@ def chunks(docs: DataFrame) -> DataFrame:
     ``own`` is the number of words before the next chunk begins. NULL text has
     no words, NULL lang is ``und``.
     """
-    step, modulus = STEP_BYTES, np.uint64(CHUNK_WORDS)
+    step, modulus = PARSE_BYTES, np.uint64(CHUNK_WORDS)
 
     def parse(batches):
         for rows in steps(batches, step):
@@ -160,7 +162,7 @@ def _counted(parsed: DataFrame, lengths: tuple[int, ...], marked: np.ndarray | N
 
     With ``marked``, only phrases whose pairs of words are all marked are counted.
     """
-    step = STEP_BYTES
+    step = COUNT_BYTES
     marks = None if marked is None else parsed.sparkSession.sparkContext.broadcast(marked)
 
     def count(batches):

@@ -62,7 +62,8 @@ def rows():
 @pytest.mark.parametrize(("chunk_words", "step"), [(32, 8 << 20), (2, 2000)])
 def test_equals_plain_loops(spark, monkeypatch, rows, chunk_words, step):
     monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk_words)
-    monkeypatch.setattr(phrases, "STEP_BYTES", step)
+    monkeypatch.setattr(phrases, "PARSE_BYTES", step)
+    monkeypatch.setattr(phrases, "COUNT_BYTES", step)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, phrase int").repartition(5)
     got = phrases.frequent_phrases(docs, 30).collect()
     assert {(r["lang"], r["phrase"]): r["f"] for r in got} == {
