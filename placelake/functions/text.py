@@ -109,8 +109,3 @@ def apply_aliases(col: Column, rules) -> Column:
     for pattern, replacement in rules:
         col = F.regexp_replace(col, pattern, replacement)
     return col
-
-
-def append_suffix(col: Column, suffix: str) -> Column:
-    """A tracking suffix appended to a URL."""
-    return F.concat(col, F.lit(suffix))

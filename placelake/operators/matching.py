@@ -76,18 +76,6 @@ def containment_join(left: DataFrame, right: DataFrame, left_block: str, right_b
     return rows.join(matched, ["_b", "_name"]).drop("_b", "_name")
 
 
-def name_join(left: DataFrame, right: DataFrame, left_name: str, right_name: str,
-              how: str = "left", left_block: str | None = None,
-              right_block: str | None = None) -> DataFrame:
-    """Join on equal ASCII-folded names (optionally within a block)."""
-    lk = left.withColumn("_lfold", fold_ascii(F.col(left_name)))
-    rk = right.withColumn("_rfold", fold_ascii(F.col(right_name)))
-    cond = F.col("_lfold") == F.col("_rfold")
-    if left_block:
-        cond = cond & (F.col(left_block) == F.col(right_block))
-    return lk.join(rk, cond, how).drop("_lfold", "_rfold")
-
-
 def resolve_country(df: DataFrame, countries: DataFrame, name_col: str = "country_name",
                     code_col: str = "country_code", out_col: str = "resolved_code") -> DataFrame:
     """Alpha-3 code: the given code upper-cased, else a country by trimmed

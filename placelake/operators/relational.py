@@ -23,16 +23,6 @@ def order_of_columns(df: DataFrame, skip=()) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in skip]
 
 
-def newest_value(df: DataFrame, col: str) -> Column:
-    """Scalar subquery giving the greatest value of ``col``."""
-    return df.select(F.max(col)).scalar()
-
-
-def newest_before(df: DataFrame, col: str, bound: Column) -> Column:
-    """Scalar subquery giving the greatest value of ``col`` below ``bound``."""
-    return df.where(F.col(col) < bound).select(F.max(col)).scalar()
-
-
 def landing_dates(df: DataFrame, on=None, col: str = "landed_on") -> tuple:
     """The landing ``on`` (default: the newest) and the newest landing before it.
 
@@ -92,22 +82,6 @@ def merge_profiles(frames, on: str) -> DataFrame:
     return reduce(lambda a, b: a.join(b, on, "full"), frames)
 
 
-def select_matching(df: DataFrame, substrings, keep=()) -> DataFrame:
-    """Keep ``keep`` plus the columns whose name contains any substring."""
-    cols = [c for c in df.columns if c in keep or any(s in c for s in substrings)]
-    return df.select(*cols)
-
-
-def tag_source(df: DataFrame, partner: str, prefix: str, id_col: str, out_col: str,
-               renames: dict | None = None, drops=()) -> DataFrame:
-    """Add a partner literal and a prefixed id; rename and drop columns."""
-    out = df.withColumn("partner", F.lit(partner)).withColumn(
-        out_col, F.concat(F.lit(prefix), F.col(id_col).cast("string")))
-    if renames:
-        out = out.withColumnsRenamed(renames)
-    return out.drop(*drops) if drops else out
-
-
 def unwrap_values(df: DataFrame, struct_col: str, leaf: str = "value") -> DataFrame:
     """Each ``{name: {value: v}}`` field becomes ``{name: v}``."""
     fields = df.schema[struct_col].dataType.fieldNames()
@@ -130,11 +104,6 @@ def recode(col: Column, mapping: dict, default=None) -> Column:
     return expr.otherwise(F.lit(default).cast("string"))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once (a map-side combined aggregate)."""
-    return df.distinct()
-
-
 def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
     """The first ``n`` rows in an explicit order, for inspection (a top-k, not a sample)."""
     return df.orderBy(*order_by).limit(n)

@@ -65,3 +65,12 @@ def mirror(target: DataFrame, source: DataFrame, keys, delete_missing: bool) ->
     if delete_missing:
         return source
     return target.join(source.select(*keys), keys, "left_anti").unionByName(source)
+
+
+def merge_maps(stored: Column, source: Column) -> Column:
+    """Entries of ``source`` replace stored ones of the same key, even with NULL; the others stay.
+
+    A NULL map has no entries; two of them give NULL.
+    """
+    left = F.map_filter(stored, lambda key, _: ~F.map_contains_key(source, key))
+    return F.when(source.isNull(), stored).when(stored.isNull(), source).otherwise(F.map_concat(left, source))

@@ -26,6 +26,10 @@ from placelake.sinks.files import write_state
 from placelake.sources.files import _versions, is_folder
 
 
+# Batches whose versions stay for readers that have begun with them.
+KEPT_VERSIONS = 4
+
+
 def _previous_version(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
     older = [p for p in _versions(spark, root) if int(p.rsplit("v=", 1)[1]) < batch_id]
     if not older:
@@ -59,16 +63,40 @@ def read_keyed_state(spark: SparkSession, root: str, keys, schema: StructType,
     return first_per_key(rows, list(keys), [F.col("_v").desc()]).drop("_v")
 
 
+class _OwnVersions:
+    """The versions of a state table that one run of a stream writes.
+
+    A run removes only what it wrote itself. Readers that began with an earlier
+    version can finish, as the versions they may still read are kept.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._paths = spark, root, set()
+
+    def write(self, rows: DataFrame, version: int, prefix: str = "v=") -> None:
+        self._paths.add(write_state(rows, self._root, version=version, prefix=prefix))
+
+    def keep_from(self, version: int) -> None:
+        """Remove this run's versions before ``version``."""
+        for path in [p for p in self._paths if _number(p) < version]:
+            where = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+            self._paths.remove(path)
+
+
 def _upsert(spark: SparkSession, state_root: str, keys, schema: StructType, compact_every: int):
+    own = _OwnVersions(spark, state_root)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schema.fieldNames())
         if batch_id % compact_every:
-            write_state(rows, state_root, version=batch_id, prefix="d=")
+            own.write(rows, batch_id, "d=")
             return
         old = read_keyed_state(spark, state_root, keys, schema, before=batch_id)
         both = old.withColumn("_v", F.lit(0)).unionByName(rows.withColumn("_v", F.lit(1)))
-        write_state(first_per_key(both, list(keys), [F.col("_v").desc()]).drop("_v"),
-                    state_root, version=batch_id)
+        own.write(first_per_key(both, list(keys), [F.col("_v").desc()]).drop("_v"), batch_id)
+        # The whole table before this one may have readers.
+        own.keep_from(batch_id - max(compact_every, KEPT_VERSIONS))
     return apply
 
 
@@ -121,11 +149,14 @@ def start_hourly_means_stream(spark: SparkSession, source: str, schema: StructTy
 # Community events
 
 def _keep_newest_landing(spark: SparkSession, state_root: str, schema: StructType):
+    own = _OwnVersions(spark, state_root)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         old = _previous_version(spark, state_root, batch_id, schema)
         rows = old.unionByName(batch.select(*schema.fieldNames())).distinct()
         newest = rows.select(F.max("landed_on")).scalar()
-        write_state(rows.where(F.col("landed_on") == newest), state_root, version=batch_id)
+        own.write(rows.where(F.col("landed_on") == newest), batch_id)
+        own.keep_from(batch_id - KEPT_VERSIONS)
     return apply
 
 
