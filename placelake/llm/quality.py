@@ -4,7 +4,8 @@ Each language's reference is its share of character classes and of its most
 common words over all documents. A document's shares are compared with every
 reference by Jensen-Shannon distance and the closest language counts, so a
 wrong or missing language tag does no harm. Short texts have too few words for
-such shares and are only held to the base rules.
+such shares and are only held to the base rules. So are texts of a language with
+few documents, which could only be compared with themselves.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from placelake.llm.words import IS_WORD, hash_words, runs_of
 LEAST_WORDS = 50
 # Largest sum of both distances for a kept document.
 FARTHEST = 0.6
+# Fewest documents for a language to have a reference.
+LEAST_DOCUMENTS = 10
 # Common words per language.
 COMMON = 50
 REPEAT = 8
@@ -57,8 +60,11 @@ def distances(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: class counts, hashes of its common words, and their counts with all others last."""
-    schema = "lang string, word bigint, n bigint"
+    """Per language: class counts, hashes of its common words, and their counts with all others last.
+
+    Languages with fewer than ``LEAST_DOCUMENTS`` documents are left out.
+    """
+    schema = "lang string, is_word boolean, item bigint, n bigint"
 
     def count(batches):
         for batch in batches:
@@ -67,27 +73,27 @@ def references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.nd
                 texts = batch.column(0).filter(pa.array(langs == lang))
                 words, n = np.unique(hash_words(texts, lower=True)[0], return_counts=True)
                 data = np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), np.uint8)
-                classes = (np.bincount(data, minlength=256) @ CLASSES).astype(np.int64)
+                totals = np.append(np.bincount(data, minlength=256) @ CLASSES, [n.sum(), len(texts)]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * (len(words) + 7), pa.string()),
-                     pa.array(np.append(words.view(np.int64), np.arange(7))),
-                     pa.array(np.append(n, -1 - classes))], ["lang", "word", "n"])
+                    [pa.array([lang] * (len(words) + len(totals)), pa.string()),
+                     pa.array(np.arange(len(words) + len(totals)) < len(words)),
+                     pa.array(np.append(words.view(np.int64), np.arange(len(totals)))),
+                     pa.array(np.append(n, totals))], ["lang", "is_word", "item", "n"])
 
-    # class totals travel as negative counts, so one pass serves both
     counted = docs.select("text", "lang").mapInArrow(count, schema)
-    counted = counted.groupBy("lang", (F.col("n") < 0).alias("is_class"), "word").agg(F.sum("n").alias("n"))
+    counted = counted.groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n"))
     ranked = counted.withColumn("place", F.row_number().over(
-        Window.partitionBy("lang", "is_class").orderBy(F.desc(F.abs("n")), "word"))).where(F.col("place") <= COMMON)
+        Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item"))).where(F.col("place") <= COMMON)
     found: dict = {}
     for row in ranked.collect():
-        found.setdefault(row["lang"], ({}, {}))[row["is_class"]][row["word"]] = abs(row["n"])
+        found.setdefault(row["lang"], ({}, {}))[row["is_word"]][row["item"]] = row["n"]
     out = {}
-    for lang, (words, classes) in found.items():
-        if words and classes:
+    for lang, (totals, words) in found.items():
+        *classes, n_words, n_documents = (totals[i] for i in range(len(totals)))
+        if words and n_documents >= LEAST_DOCUMENTS:
             hashes = np.array(sorted(words), np.int64)
-            spaces = classes.get(3, 1)
-            counts = np.array([words[h] for h in hashes.tolist()] + [max(spaces - sum(words.values()), 1)], float)
-            out[lang] = np.array([classes.get(i, 0) for i in range(7)], float), hashes, counts
+            counts = [words[h] for h in hashes.tolist()]
+            out[lang] = np.array(classes, float), hashes, np.array([*counts, n_words - sum(counts)], float)
     return dict(sorted(out.items()))
 
 
@@ -112,8 +118,10 @@ def _repeated_lines(text: str) -> int:
 def measured(docs: DataFrame, known: dict) -> DataFrame:
     """Per row: ``doc_id``, its base counts and its distances from the closest reference.
 
-    Distances are NULL for texts under ``LEAST_WORDS`` words and without any
-    reference. NULL text has no words.
+    ``docs`` has ``doc_id, text, lang``. Distances are NULL for texts under
+    ``LEAST_WORDS`` words and for those of a language without a reference. NULL
+    text has no words; a text with a NULL language is compared with all. Repeated
+    rows and NULL ids have a row each.
     """
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "class_distance", "word_distance"]
@@ -143,13 +151,14 @@ def measured(docs: DataFrame, known: dict) -> DataFrame:
             of_word = distances(counts.reshape(-1, len(shares)), shares)
             closer = of_class + of_word < by_class + by_word
             by_class, by_word = np.where(closer, of_class, by_class), np.where(closer, of_word, by_word)
-        short = (size < LEAST_WORDS) | np.isinf(by_class)
+        unknown = [lang is not None and lang not in known for lang in batch.column(2).to_pylist()]
+        short = (size < LEAST_WORDS) | np.isinf(by_class) | np.array(unknown, bool)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(size), pa.array(bytes_[:, IS_WORD & ~_TAIL].sum(axis=1)),
              pa.array(bytes_[:, _SYMBOL].sum(axis=1)), pa.array([_repeated_lines(s) for s in strings], pa.int64()),
              pa.array(repeats, pa.int64()), pa.array(by_class, mask=short), pa.array(by_word, mask=short)], names)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang").mapInArrow(
         measure, ", ".join(f"{n} {'double' if n.endswith('distance') else 'bigint'}" for n in names))
 
 

@@ -1,8 +1,11 @@
 """Base counts against plain loops; verdicts and scores against labels and foreign text."""
 
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from placelake.llm import likelihood, quality
@@ -48,7 +51,6 @@ def small(data_dir):
 
 def test_training_beats_word_frequencies():
     """On a made-up language where each word follows from its neighbours."""
-    import numpy as np
     number = np.tile(np.arange(40), 800)
     context = np.stack([np.roll(number, -k) for k in likelihood.OFFSETS])
     network = likelihood.WindowNetwork()
@@ -80,9 +82,35 @@ def _made_up(words, seed, size=80):
 def test_every_language_has_a_reference(spark):
     """Seventy made-up languages, each with its own words."""
     words = [[f"{a}{b}{c}" for c in "abcdefghijklmnopqrst"] for a in "abcdefg" for b in "klmnopqrst"]
-    rows = [(i, _made_up(own, i, 80 + i), f"l{i}") for i, own in enumerate(words)]
+    rows = [(100 * i + k, _made_up(own, 100 * i + k, 80 + i), f"l{i}") for i, own in enumerate(words) for k in range(10)]
     judged = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
-    assert len(judged) == 70 and all(r["kept"] for r in judged)
+    assert len(judged) == 700 and all(r["kept"] and r["word_distance"] is not None for r in judged)
+
+
+def test_a_rare_language_is_no_reference_for_itself(spark):
+    """Made-up junk under the common language's tag, without a tag, and under tags of its own."""
+    common = [f"{a}{b}" for a in "abcdef" for b in "ghijkl"]
+    rows = [(i, _made_up(common, i), "en") for i in range(40)]
+    rows += [(100 + i, _made_up(["#Q", "Z9%", "&&X"], i, 19) + " " + _made_up([f"X{k}#" for k in range(900)], i), tag)
+             for i, tag in enumerate(["en", None, "zz", "zz", "yy"])]
+    got = {r["doc_id"]: r for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(got[i]["kept"] for i in range(40))
+    assert not got[100]["kept"] and not got[101]["kept"]
+    assert all(got[i]["word_distance"] is None for i in (102, 103, 104))  # only the base rules hold
+
+
+def test_distances_equal_plain_loops(spark):
+    """Made-up texts in one language, indented and with blank lines; shares are of words, not of spaces."""
+    texts = ["   " + _made_up([f"w{k}" for k in range(70)], i, 60).replace(" ", "\n\n  ", 9) for i in range(12)]
+    reference = Counter(w for t in texts for w in t.split())
+    common = sorted(w for w, _ in reference.most_common(quality.COMMON))
+    found = quality.references(spark.createDataFrame([(t, "x") for t in texts], "text string, lang string"))["x"]
+    assert found[2].sum() == sum(reference.values()) and found[0].sum() == sum(map(len, texts))
+    assert found[2][:-1].sum() == sum(reference[w] for w in common)
+    p, q = np.array([3.0, 1, 0]), np.array([1.0, 1, 2])
+    half = (p / 4 + q / 4) / 2
+    bits = sum(a * math.log2(a / m) for a, m in zip(p / 4, half) if a) + sum(a * math.log2(a / m) for a, m in zip(q / 4, half) if a)
+    assert quality.distances(p[None], q)[0] == pytest.approx(math.sqrt(bits / 2))
 
 
 def test_both_distances_are_from_one_language(spark):
