@@ -209,8 +209,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
         place = {term: i for i, term in enumerate(vocabulary)}
         total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                places = set(map(place.get, terms_of(text)))
+            for text in batch.column(0):
+                places = set(map(place.get, terms_of(text.as_py())))
                 places.discard(None)
                 total[list(places)] += 1
                 total[-1] += 1
@@ -238,11 +238,13 @@ def toxicity(text: Column | str, index: NearestExamples) -> Column:
     def scored(texts: pa.Array) -> pa.Array:
         place = {term: i for i, term in enumerate(index.terms)}
         scores, ends, found, near = [], [0], [], []
-        for best, cosines in index.nearest_each([_counts(text, place) for text in texts.to_pylist()]):
-            scores.append(index.score(best, cosines))
-            found.append(best)
-            near.append(cosines)
-            ends.append(ends[-1] + len(best))
+        for at in range(0, len(texts), TEXTS):  # few texts are unpacked at a time
+            part = [_counts(text, place) for text in texts.slice(at, TEXTS).to_pylist()]
+            for best, cosines in index.nearest_each(part):
+                scores.append(index.score(best, cosines))
+                found.append(best)
+                near.append(cosines)
+                ends.append(ends[-1] + len(best))
         best = np.concatenate(found) if found else np.empty(0, np.int64)
         near = np.concatenate(near) if near else np.empty(0, np.float32)
         evidence = pa.StructArray.from_arrays(
