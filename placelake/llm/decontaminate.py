@@ -6,8 +6,10 @@ is enough: words are ranked by how often the corpus uses them, and only the
 places of those rarest words are joined with the windows. The place fixes where
 the window would start and end; whole windows are then compared word by word.
 
-Everything runs in DataFrame expressions. The wanted words are tested inside
-each document's word array, so no row per word is made.
+Everything runs in DataFrame expressions. A moderate number of wanted words is
+tested inside each document's word array, so that no row per word is made. More
+of them are joined with one narrow row per word; only the places found there are
+sent back to their documents, where the words around them are cut out.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from placelake.tables import read_table
 WINDOW = 10
 # What separates words: every ASCII character but letters and digits.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Up to so many words are looked up inside the word arrays; more go by a join.
+# Up to so many words are looked up inside the word arrays; more are joined.
 MOST_LITERALS = 20_000
 # Windows are broadcast up to this many characters.
 MOST_BROADCAST = 8_000_000
@@ -46,19 +48,41 @@ def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def _wanted(words: DataFrame):
-    """A test for the words of a one-column frame: exact if they are few, else always true."""
+    """A test for the words of a one-column frame, or None if they are too many for one."""
     found = [r[0] for r in words.distinct().limit(MOST_LITERALS + 1).collect()]
     if len(found) > MOST_LITERALS:
-        return lambda word: F.lit(True)
+        return None
     return lambda word: word.isin(found) if found else F.lit(False)
 
 
+def _sized(rows: DataFrame, characters: Column) -> DataFrame:
+    """The rows, to be broadcast if their measured size allows it."""
+    total = rows.agg(F.sum(characters + 40)).first()[0] or 0
+    return F.broadcast(rows) if total <= MOST_BROADCAST else rows
+
+
+def _with_places(words: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Documents' word arrays ``w`` with ``at``, the places of the words of a one-column frame."""
+    wanted = _wanted(anchors)
+    if wanted is not None:
+        return words.withColumn("at", F.filter(
+            F.transform("w", lambda word, i: F.when(wanted(word), i)), lambda i: i.isNotNull()))
+    anchors = materialize(anchors.distinct())
+    found = (words.select("doc_id", "version", F.posexplode("w").alias("at", "word"))
+             .join(_sized(anchors, F.length("word")), "word", "left_semi")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+             .agg(F.collect_set("at").alias("at")))
+    return words.join(found, words["doc_id"].eqNullSafe(found["_id"]) & (words["version"] == found["_version"]),
+                      "left").drop("_id", "_version")
+
+
 def by_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Each window with the word that documents use least, and its place in the window."""
     words = windows.select("window").distinct().select("window", F.posexplode("window").alias("offset", "word"))
     vocabulary = words.select("word").distinct()
     wanted = _wanted(vocabulary)
-    counts = (docs.select(F.explode(F.filter(lower_words("text"), wanted)).alias("word"))
+    held = lower_words("text") if wanted is None else F.filter(lower_words("text"), wanted)
+    counts = (docs.select(F.explode(held).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")))
     rarest = (words.join(counts, "word", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest")))
@@ -74,7 +98,6 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Dat
     words. Windows of items without an id count as hits, but list no item.
     """
     windows = materialize(by_rarest_word(item_windows(items, size), docs))
-    wanted = _wanted(windows.select("word"))
     reach = size - 1
 
     def place(words: Column, at: Column) -> Column:
@@ -84,15 +107,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Dat
     words = docs.select("doc_id", F.xxhash64("text").alias("version"), lower_words("text").alias("w"))
     empty = F.when(F.col("w")[0] == "", 1).otherwise(0) + F.when(
         (F.size("w") > 1) & (F.element_at("w", -1) == ""), 1).otherwise(0)
-    places = words.select(
-        "doc_id", "version", "w", (F.size("w") - empty).cast("long").alias("n_words"),
-        F.filter(F.transform("w", lambda word, i: F.when(wanted(word), i)), lambda i: i.isNotNull()).alias("at"))
+    places = _with_places(words, windows.select("word")).select(
+        "doc_id", "version", "w", (F.size("w") - empty).cast("long").alias("n_words"), "at")
     places = places.select("doc_id", "version", "n_words", F.explode_outer(
         F.transform("at", lambda at: place(F.col("w"), at))).alias("p"))
     places = places.select("doc_id", "version", "n_words", "p.*")
 
-    total = windows.agg(F.sum(F.length(F.concat_ws(" ", "window")) + 40)).first()[0] or 0
-    few = F.broadcast(windows) if total <= MOST_BROADCAST else windows
+    few = _sized(windows, F.length(F.concat_ws(" ", "window")))
     start = F.col("at") - F.col("offset")
     found = places.join(few, (places["word"] == windows["word"]) & (start >= 0) & (
         F.slice("around", start - F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.size("window"))

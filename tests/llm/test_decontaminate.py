@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelake.llm import decontaminate
 
@@ -50,6 +51,19 @@ def test_hits_equal_brute_force(spark, monkeypatch, literals, broadcast):
         (d, t or "") for d, t in DOCS if not brute_force(t)[1])
 
 
+def test_many_wanted_words_cut_context_for_places_only(spark, monkeypatch):
+    """Made-up items with more words than the limit: words outside them take no context along."""
+    monkeypatch.setattr(decontaminate, "MOST_LITERALS", 50)
+    items = spark.createDataFrame([(i, " ".join(f"i{i}w{k}" for k in range(12))) for i in range(30)], "item_id long, text string")
+    texts = [(i, " ".join(f"plain{k}" for k in range(200)) + " " + " ".join(f"i{i}w{k}" for k in range(1, 11))) for i in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    words = docs.select("doc_id", F.xxhash64("text").alias("version"), decontaminate.lower_words("text").alias("w"))
+    places = decontaminate._with_places(words, items.select(F.explode(decontaminate.lower_words("text")).alias("word")))
+    assert {r["n"] for r in places.select(F.size("at").alias("n")).collect()} == {10}
+    hits = decontaminate.benchmark_hits(docs, items).collect()
+    assert {(r["doc_id"], r["n_words"], r["n_hit"], *r["item_ids"]) for r in hits} == {(i, 210, 10, i) for i in range(30)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
