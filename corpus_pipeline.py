@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from placelake.llm import byte_bpe, corpus_table, decontaminate, near_duplicates, repeats, send_package, toxicity
 from placelake.session import run_folder
 
+# Bytes of text that a Python worker gets at a time; Spark's own limit is eight times that.
+BATCH_BYTES = 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let the executors import the package, and keep batches of long texts small for this session."""
+    send_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the threshold, judged by all labels."""
-    send_package(spark)
+    prepare(spark)
     index = toxicity.fit(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity("text", index)["score"] < toxicity.THRESHOLD)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    send_package(spark)
+    prepare(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with repeated passages cut; a text that is nothing else becomes empty."""
-    send_package(spark)
+    prepare(spark)
     cut = repeats.without_repeats(docs).withColumn("text", F.col("kept"))
     return cut.select(*docs.columns)
 
@@ -39,7 +48,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to it."""
-    send_package(spark)
+    prepare(spark)
     ranks = byte_bpe.rank_file_at()
     ids = docs.select("doc_id", "text", byte_bpe.encode("text", ranks).alias("ids"))
     same = byte_bpe.decode("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
