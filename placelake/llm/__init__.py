@@ -12,6 +12,7 @@ themselves; a program that calls the operators directly does so once with
 
 from __future__ import annotations
 
+import gc
 import shutil
 import tempfile
 from pathlib import Path
@@ -21,6 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from placelake.tables import read_table
 
 _sent = set()
+_kept = {}
+
+
+def kept(build, *args):
+    """``build(*args)``, which a Python worker keeps for its next tasks until :func:`release`."""
+    key = build, args
+    if key not in _kept:
+        _kept[key] = build(*args)
+    return _kept[key]
+
+
+def release() -> None:
+    """Drop what earlier tasks left in this Python worker; Spark reuses workers between stages."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # helpers may refer to themselves
 
 
 def send_package(spark: SparkSession) -> None:

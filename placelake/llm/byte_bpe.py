@@ -16,7 +16,6 @@ import base64
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelake.llm import corpus_table
+from placelake.llm import corpus_table, kept
 
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -208,9 +207,8 @@ class _Words(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
 def encoder_of(rank_file: bytes) -> BytePairs:
-    return BytePairs(rank_file)
+    return kept(BytePairs, rank_file)
 
 
 def rank_file_at(path: str | None = None) -> bytes:

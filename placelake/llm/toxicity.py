@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelake.llm import corpus_table
+from placelake.llm import corpus_table, release
 
 # Labelled examples per class that the index holds at most.
 EXAMPLES = 2_048
@@ -206,6 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
     term, count = (np.concatenate([np.empty(0, np.int64), *part]) for part in (zip(*found) if found else ([], [])))
 
     def frequencies(batches):
+        release()
         place = {term: i for i, term in enumerate(vocabulary)}
         total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
@@ -236,6 +237,7 @@ def toxicity(text: Column | str, index: NearestExamples) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: bigint, toxic: boolean, cosine: float>>")
     def scored(texts: pa.Array) -> pa.Array:
+        release()
         place = {term: i for i, term in enumerate(index.terms)}
         scores, ends, found, near = [], [0], [], []
         for at in range(0, len(texts), TEXTS):  # few texts are unpacked at a time
