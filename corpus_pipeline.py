@@ -49,10 +49,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to it."""
     prepare(spark)
-    ranks = byte_bpe.rank_file_at()
-    ids = docs.select("doc_id", "text", byte_bpe.encode("text", ranks).alias("ids"))
-    same = byte_bpe.decode("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    both = docs.select("doc_id", "text", byte_bpe.encode_and_decode("text", byte_bpe.rank_file_at()).alias("both"))
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return both.select("doc_id", "text", "both.*").select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -16,6 +16,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -38,6 +39,8 @@ _NEVER = 1 << 60
 MEMO_WORDS = 150_000
 # Places for remembered token pairs, 8 bytes each; a new pair replaces the one in its place.
 MEMO_PAIRS = 1_000_003
+# Texts that are encoded and decoded together; a worker holds the ids and bytes of so many.
+ROWS = 500
 
 
 class BytePairs:
@@ -218,16 +221,24 @@ def rank_file_at(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(coder: BytePairs, texts: pa.Array) -> pa.ListArray:
+    packed = [coder.encode(t) if t else b"" for t in texts.to_pylist()]
+    ends = np.cumsum([0] + [len(p) // 4 for p in packed])
+    return pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _decoded(coder: BytePairs, lists: pa.Array) -> pa.Array:
+    return pa.array([coder.decode(np.asarray(x.values).tolist()) if x.is_valid else b""
+                     for x in lists], pa.binary())
+
+
 def encode(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of each text as ``array<int>``. NULL and empty text have none."""
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        coder = encoder_of(rank_file)
-        packed = [coder.encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(p) // 4 for p in packed])
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _encoded(encoder_of(rank_file), texts)
 
     # Spark runs a deterministic function again for every expression that uses its result.
     return token_ids.asNondeterministic()(text)
@@ -238,13 +249,29 @@ def decode(ids: Column | str, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        coder = encoder_of(rank_file)
-        return pa.array([coder.decode(np.asarray(x.values).tolist()) if x.is_valid else b""
-                         for x in lists], pa.binary())
+        return _decoded(encoder_of(rank_file), lists)
 
     return token_bytes(ids)
 
 
+def encode_and_decode(text: Column | str, rank_file: bytes) -> Column:
+    """:func:`encode`, then :func:`decode`, as ``struct<ids, decoded>``.
+
+    Both run in the same Python worker, which holds one encoder and the results
+    of a few texts; apart, each task needs two workers with an encoder each.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = encoder_of(rank_file)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = _encoded(coder, texts.slice(at, ROWS))
+                yield pa.StructArray.from_arrays([ids, _decoded(coder, ids)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def count_tokens(text: Column | str, rank_file: bytes) -> Column:
     """Encoded length of each text, without sending the ids back."""
 
@@ -262,9 +289,8 @@ def encoded_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
     One row per input row, also for repeated rows; NULL text counts as empty.
     """
-    ids = docs.select("doc_id", encode("text", rank_file).alias("ids"))
-    both = ids.withColumn("decoded", decode("ids", rank_file))
-    return both.select(
+    both = docs.select("doc_id", encode_and_decode("text", rank_file).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

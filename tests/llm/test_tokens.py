@@ -102,3 +102,12 @@ def test_token_files_of_an_empty_table(spark):
     path = run_folder(spark, "token-files")
     token_files.write_token_files(as_table(spark, []), path, token_files.tokenizer_at())
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_encoding_and_decoding_share_a_worker(spark, ranks):
+    texts = ["some made up text", None, ""] * 400
+    both = byte_bpe.encoded_documents(as_table(spark, texts).coalesce(1), ranks)
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    rows = both.collect()
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    assert all(r["decoded_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest() for r in rows)
