@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from placelake.operators.relational import first_per_key
 
+# Rows that a transform gets at a time: long texts take several times their size as pandas strings.
+ROWS = 500
+
 
 def content_key(*cols) -> F.Column:
     """A key over the content, so edited text is transformed again; NULL differs from empty text."""
@@ -33,20 +37,22 @@ def transformed(todo: DataFrame, key: str, fields, outputs, transform) -> DataFr
     """``key`` and ``outputs`` of the rows on which ``transform`` succeeds.
 
     ``transform`` maps a pandas frame of ``key`` and ``fields`` to one of ``key``
-    and ``outputs``, in Arrow batches on the executors; each output comes from the
-    field at its place. A NULL output of a field that has a value is a failure.
+    and ``outputs``, some hundred rows at a time on the executors; each output comes from
+    the field at its place. A NULL output of a field that has a value is a failure.
     """
     schema = StructType([todo.schema[key]] + [StructField(o, StringType()) for o in outputs])
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf):
+        for batch in batches:
+            result = pa.schema([batch.schema.field(key), *[pa.field(o, pa.string()) for o in outputs]])
+            for at in range(0, len(batch), ROWS):
+                pdf = batch.slice(at, ROWS).to_pandas()
                 done = transform(pdf)[schema.fieldNames()]
                 given = pdf.set_index(key).loc[done[key]]
                 failed = [done[o].isna().to_numpy() & given[f].notna().to_numpy() for f, o in zip(fields, outputs)]
-                yield done[~np.any(failed, axis=0)]
+                yield pa.RecordBatch.from_pandas(done[~np.any(failed, axis=0)], result, preserve_index=False)
 
-    return todo.select(key, *fields).mapInPandas(run, schema)
+    return todo.select(key, *fields).mapInArrow(run, schema)
 
 
 def enrich_incrementally(spark, rows: DataFrame, key: str, fields, outputs, transform,

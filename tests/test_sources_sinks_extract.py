@@ -155,6 +155,15 @@ def test_incremental_enrichment_calls_only_for_new_keys(spark, scratch):
     assert second.where(F.col("en").endswith("-2")).count() == 1
 
 
+def test_transforms_get_few_rows_at_a_time(spark, scratch):
+    def longest(pdf):
+        return pdf[["k"]].assign(en=str(len(pdf)))
+
+    rows = spark.range(3000).coalesce(1).selectExpr("cast(id as string) AS k", "'uno' AS es")
+    done = enrich_incrementally(spark, rows, "k", ["es"], ["en"], longest, os.path.join(scratch, "cache"))
+    assert done.count() == 3000 and done.where("cast(en as int) > 500").isEmpty()
+
+
 def test_text_documents_keyed_by_name(spark, scratch):
     from placelake.sources.files import read_text_documents
     folder = os.path.join(scratch, "docs")
