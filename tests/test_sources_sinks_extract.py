@@ -79,6 +79,50 @@ def test_xml_ads(spark, scratch):
     assert read_xml_feed(spark, os.path.join(scratch, "xml"), "ad").count() == 2
 
 
+def test_tasks_share_a_large_xml_landing(spark, scratch):
+    folder = os.path.join(scratch, "xml", "landed_on=2023-10-09")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "feed.xml"), "w") as fh:
+        fh.write("<?xml version='1.0'?>\n<ads>" + "".join(
+            f"<ad><id>{i}</id><content>é\n{'x' * (i % 97)}</content></ad>\n" for i in range(5000)) + "</ads>")
+    limits = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        rows = listings.read_xml_ads(spark, os.path.join(scratch, "xml")).select(
+            "id", "content", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((int(r.id), r.content) for r in rows) == [(i, f"é\n{'x' * (i % 97)}") for i in range(5000)]
+    assert len({r.task for r in rows}) > 10
+
+
+@pytest.mark.parametrize("document", [
+    "<ads><ad k='v'><id>1</id></ad><ad\nk='w'><id>2</id><address>a</address></ad></ads>",
+    "<ads><ad/><ad /><ad k='3'/><ad><id>2</id></ad></ads>",
+    "<ads><ad><id>1</id><t><![CDATA[x </ad> <b>y</b>]]></t></ad><ad><id>2</id></ad></ads>",
+    "<ads><ad><id>1</id><t><![CDATA[x <ad> &amp; <b>y</b>]]></t></ad><!-- new --><ad><id>2</id></ad></ads>",
+    "<ads><!-- <ad><id>9</id></ad> --><ad><id>1</id></ad><ad><id>2</id><!-- </ad> --><t>z</t></ad></ads>",
+    "<ads><ad><id>1</id><c><ad><id>5</id></ad></c><t>z</t></ad><ad><id>2</id></ad></ads>",
+    "<ads><ad><id>1</id></ad ><ad><id>2</id></ad></ads>",
+    "<ads><ad><id>1</id></ad><ad><id>2</id>",
+    "<ads></ads>",
+])
+def test_split_xml_files_give_the_same_rows(spark, scratch, document):
+    folder = os.path.join(scratch, "xml", "day=1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "odd.xml"), "w") as fh:
+        fh.write(document)
+    with open(os.path.join(folder, "plain.xml"), "w") as fh:
+        fh.write("<ads><ad><id>7</id><t> u </t></ad></ads>")
+    whole, split = (read_xml_feed(spark, os.path.join(scratch, "xml"), "ad", "_k string, id string, t string", split=s)
+                    for s in (False, True))
+    assert split.columns == whole.columns
+    assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+
+
 PAGE = """<html><body><script>var x = "<tr><td>no</td></tr>";</script>
 <table class="table table-hover table-heatmap"><tr><th>Country</th><th>Last</th></tr>
 <tr><td><a href="/es">Spain</a> (ES)</td><td>3.1</td><td>2.9</td><td>Dec/23</td><td>percent</td></tr>
